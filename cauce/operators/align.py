@@ -87,8 +87,9 @@ def panel_bounds(panel: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return panel.groupBy(*groups).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
 
 
-def trailing_window(panel: DataFrame, days: int, groups: Sequence[str] = ()) -> DataFrame:
+def trailing_window(panel: DataFrame, days: int | Column, groups: Sequence[str] = ()) -> DataFrame:
     """Rows on dates ``>= last date - days`` of their group (inclusive, so the
-    window spans ``days + 1`` calendar dates)."""
+    window spans ``days + 1`` calendar dates). ``days`` may be a column when
+    groups hold different window lengths."""
     last = F.max("day").over(Window.partitionBy(*groups))
     return panel.withColumn("_hi", last).where(F.col("day") >= F.date_sub(F.col("_hi"), days)).drop("_hi")

@@ -5,6 +5,12 @@ The stored table ``fund_nav`` keeps one row per (fund, day) plus the derived
 only new fund-days (first write wins) and recomputes yields only in the buckets
 of funds it touched: a late row changes its own yield and its successor's, and
 both live in the fund's bucket. Untouched buckets are never rewritten.
+
+Loaded rows keep ``src``, the ordering key of the payload element they came
+from (NULL for rows of a starting history). A continuous load uses it to let
+an earlier-fetched candidate that arrives late replace a later one, so its
+result does not depend on arrival order; rows of the starting history are
+never replaced.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from cauce.sources.store import TableStore
 FUND_KEYS = ("fund", "day")
 FUND_COLUMNS = ("wallet", "fund", "day", "nav", "aum", "horizon")
 STORED_COLUMNS = (*FUND_COLUMNS, "yield_pct")
+SRC_TYPE = "struct<fetched_at:timestamp_ntz,payload_id:bigint,pos:int,wallet_order:bigint,wallet:string>"
 # Hash buckets of the stored fund table; a load rewrites only touched buckets.
 FUND_BUCKETS = 64
 
@@ -30,21 +37,37 @@ def with_bucket(df: DataFrame, buckets: int = FUND_BUCKETS) -> DataFrame:
 
 def with_yields(rows: DataFrame) -> DataFrame:
     """Rows with ``yield_pct`` recomputed from their fund's previous row."""
-    y = fund_yields(rows.select(*FUND_COLUMNS))
+    y = fund_yields(rows.select(*FUND_COLUMNS, "src"))
     return y.select("wallet", "fund", "day", F.col("nav").cast("decimal(18,6)").alias("nav"),
-                    "aum", "horizon", "yield_pct")
+                    "aum", "horizon", "yield_pct", "src")
 
 
 def initialize(store: TableStore, fund_nav: DataFrame, buckets: int = FUND_BUCKETS) -> None:
     """Write a starting fund history with its yields."""
-    store.replace_partitions("fund_nav", with_bucket(with_yields(fund_nav), buckets), ["fund_bucket"])
+    base = fund_nav.select(*FUND_COLUMNS, F.lit(None).cast(SRC_TYPE).alias("src"))
+    store.replace_partitions("fund_nav", with_bucket(with_yields(base), buckets), ["fund_bucket"])
 
 
-def new_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
-    """Candidates whose (fund, day) is not stored yet, the first per key by
-    fetch time, payload, position, wallet priority."""
+def first_candidates(cands: DataFrame) -> DataFrame:
+    """One candidate per (fund, day): the first by fetch time, payload,
+    position, wallet priority; ``src`` holds that ordering key."""
     first = first_per_key(cands, FUND_KEYS, CANDIDATE_ORDER)
-    return new_keys(stored, first, FUND_KEYS).select(*FUND_COLUMNS)
+    return first.select(*FUND_COLUMNS, F.struct(*CANDIDATE_ORDER).cast(SRC_TYPE).alias("src"))
+
+
+def new_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
+    """Candidates whose (fund, day) is not stored yet (first write wins)."""
+    return new_keys(stored, first_candidates(cands), FUND_KEYS)
+
+
+def earlier_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
+    """Candidates for new keys, or that come before the stored row's own
+    payload element; rows without ``src`` (a starting history) always stay."""
+    first = first_candidates(cands)
+    held = stored.select(*FUND_KEYS, F.col("src").alias("_held"), F.lit(True).alias("_stored"))
+    j = first.join(held, list(FUND_KEYS), "left")
+    wins = F.col("_stored").isNull() | (F.col("_held").isNotNull() & (F.col("src") < F.col("_held")))
+    return j.where(wins).select(*FUND_COLUMNS, "src")
 
 
 def touched_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -54,19 +77,23 @@ def touched_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return old.unionByName(new_rows.select(*FUND_COLUMNS))
 
 
-def apply_candidates(store: TableStore, cands: DataFrame, buckets: int = FUND_BUCKETS) -> DataFrame:
-    """Append new fund-days and refresh yields in the touched buckets.
+def apply_candidates(store: TableStore, cands: DataFrame, buckets: int = FUND_BUCKETS,
+                     replace_later: bool = False) -> DataFrame:
+    """Add new fund-days and refresh yields in the touched buckets.
 
-    Returns the new rows (checkpointed, so callers can count them without
-    recomputing the batch). Replaying a batch finds no new keys and writes
-    nothing.
+    With ``replace_later`` a candidate also replaces a loaded row that came
+    from a later payload element. Returns the written rows (checkpointed, so
+    callers can count them without recomputing the batch). Replaying a batch
+    finds nothing to write.
     """
     stored = store.read("fund_nav")
-    new_rows = new_fund_days(stored, cands).checkpoint(eager=True)
+    pick = earlier_fund_days if replace_later else new_fund_days
+    new_rows = pick(stored, cands).checkpoint(eager=True)
     if new_rows.isEmpty():
         return new_rows
     buckets_hit = with_bucket(new_rows, buckets).select("fund_bucket").distinct()
-    old = stored.join(buckets_hit, "fund_bucket", "left_semi").select(*FUND_COLUMNS)
+    old = (stored.join(buckets_hit, "fund_bucket", "left_semi")
+           .join(new_rows.select(*FUND_KEYS), list(FUND_KEYS), "left_anti").select(*FUND_COLUMNS, "src"))
     rewritten = with_bucket(with_yields(old.unionByName(new_rows)), buckets)
     store.replace_partitions("fund_nav", rewritten, ["fund_bucket"])
     return new_rows

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators import fund_store
-from cauce.operators.fund_feed import (CANDIDATE_ORDER, candidates, clean_fund_feed, judged_matches,
+from cauce.operators.fund_feed import (candidates, clean_fund_feed, judged_matches,
                                        rejects)
 from cauce.operators.history import fund_yields
-from cauce.operators.keyed import first_per_key
 from cauce.operators.matching import match_first_by_pattern
 from cauce.sources.store import TableStore, new_run_root
 from cauce.sources.tables import read_table
@@ -111,7 +110,8 @@ def fund_feed_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- loads -------------------------------------------------------------------
 
-def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_id: str) -> dict[str, int]:
+def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_id: str,
+                    replace_later: bool = False) -> dict[str, int]:
     """Apply one batch of landed payloads to the stored history.
 
     Matches elements to wallets, writes rejected matches with their reason
@@ -122,7 +122,7 @@ def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_
     judged = matched(batch, rules)
     rej = rejects(judged).withColumn("load_id", F.lit(load_id))
     store.replace_partitions("fund_rejects", rej, ["load_id"])
-    new_rows = fund_store.apply_candidates(store, candidates(judged))
+    new_rows = fund_store.apply_candidates(store, candidates(judged), replace_later=replace_later)
     return {"new_rows": new_rows.count()}
 
 
@@ -147,8 +147,8 @@ def fund_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark, "fund-rebuild")
     judged = matched(_feed(spark, source_dir), _rules(spark, source_dir))
     store.replace_partitions("fund_rejects", rejects(judged).withColumn("load_id", F.lit("rebuild")), ["load_id"])
-    first = first_per_key(candidates(judged), fund_store.FUND_KEYS, CANDIDATE_ORDER)
-    rebuilt = fund_store.with_bucket(fund_store.with_yields(first.select(*fund_store.FUND_COLUMNS)))
+    first = fund_store.first_candidates(candidates(judged))
+    rebuilt = fund_store.with_bucket(fund_store.with_yields(first))
     store.replace_partitions("fund_nav", rebuilt, ["fund_bucket"])
     return fund_store.stored_history(store)
 
@@ -200,7 +200,7 @@ def refresh_yields(spark: SparkSession, source_dir: str, as_of: datetime | None
     stored = read_table(spark, source_dir, "fund_nav")
     judged = matched(daily_batch(feed, _as_of(feed, as_of)), _rules(spark, source_dir))
     new_rows = fund_store.new_fund_days(stored, candidates(judged))
-    touched = fund_store.touched_rows(stored, new_rows)
+    touched = fund_store.touched_rows(stored, new_rows.select(*fund_store.FUND_COLUMNS))
     before = fund_yields(stored.join(new_rows.select("fund").distinct(), "fund", "left_semi"))
     after = fund_yields(touched)
     return yield_changes(before, after)

@@ -4,7 +4,7 @@
 * Current quotes: the latest poll with a loadable entry replaces the snapshot.
 * Inflation: last write wins per day, with created/updated audit times.
 * Deposit rates: last write wins per (bank, day); the table is partitioned by
-  day and a payload only touches its own day's partition.
+  month and a payload only touches its own month's partition.
 
 Each ``load_*`` function applies one batch of landed rows to a
 :class:`~cauce.sources.store.TableStore`; each ``*_table`` function derives the
@@ -170,20 +170,21 @@ def deposit_rates_table(deposit_feed: DataFrame) -> DataFrame:
 
 
 def load_deposit_rates(store: TableStore, batch: DataFrame, load_id: str) -> None:
-    """Upsert a batch: only the days it touches are rewritten. The stored rows
-    keep their payload time and position, so a payload that arrives late still
-    loses to a later-fetched one."""
+    """Upsert a batch: only the months it touches are rewritten (a daily
+    payload touches one). The stored rows keep their payload time and
+    position, so a payload that arrives late still loses to a later-fetched
+    one."""
     judged = judge_deposits(batch)
     rej = judged.where(F.col("reason").isNotNull()).select(
         "fetched_at", "pos", "bank", "reason", F.lit(load_id).alias("load_id"))
     store.replace_partitions("deposit_rejects", rej, ["load_id"])
-    fresh = deposit_rows(batch)
+    fresh = deposit_rows(batch).withColumn("month", F.date_format("day", "yyyy-MM"))
     stored = store.read("deposit_rates")
     if stored is not None:
-        days = fresh.select("day").distinct()
-        fresh = fresh.unionByName(stored.join(days, "day", "left_semi").select(*fresh.columns))
+        months = fresh.select("month").distinct()
+        fresh = fresh.unionByName(stored.join(months, "month", "left_semi").select(*fresh.columns))
     merged = last_per_key(fresh, ["bank", "day"], ["src_fetched_at", "src_pos"])
-    store.replace_partitions("deposit_rates", merged, ["day"])
+    store.replace_partitions("deposit_rates", merged, ["month"])
 
 
 def stored_deposit_rates(store: TableStore) -> DataFrame:

@@ -216,3 +216,128 @@ __all__ = [
     "fund_feed_load", "fund_history_rebuild", "fund_load_counts", "refresh_yields", "fund_yields_report",
     "load_fund_batch", "daily_batch",
 ]
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+# Each payload's element chosen per wallet: the lowest position whose
+# lower-cased name contains one of the wallet's patterns.
+_MATCHED_CTES = """
+rules AS (SELECT DISTINCT wallet, wallet_order, pattern FROM wallet_rules),
+hits AS (
+    SELECT DISTINCT f.payload_id, f.pos, r.wallet, r.wallet_order
+    FROM fund_feed f JOIN rules r ON contains(lower(f.fondo), r.pattern)
+    WHERE f.fondo IS NOT NULL),
+chosen AS (
+    SELECT payload_id, wallet, min(wallet_order) AS wallet_order, min(pos) AS pos, count(*) AS matches
+    FROM hits GROUP BY payload_id, wallet),
+matched AS (
+    SELECT c.payload_id, c.wallet, c.wallet_order, c.pos, c.matches,
+           f.req_day, f.fetched_at, f.fondo, f.vcp, f.patrimonio, f.horizonte
+    FROM chosen c JOIN fund_feed f ON f.payload_id = c.payload_id AND f.pos = c.pos),
+judged AS (
+    SELECT *,
+        CASE WHEN length(fondo) > 200 THEN 'name_too_long'
+             WHEN vcp IS NULL OR lower(trim(vcp)) IN ('', 'null') THEN 'nav_missing'
+             WHEN TRY_CAST(trim(vcp) AS DECIMAL(18,6)) IS NULL THEN 'nav_invalid' END AS reason
+    FROM matched),
+cands AS (
+    SELECT wallet, fondo AS fund, req_day AS day, TRY_CAST(trim(vcp) AS DECIMAL(18,6)) AS nav,
+        CASE WHEN patrimonio IS NULL OR lower(trim(patrimonio)) IN ('', 'null') THEN NULL
+             WHEN TRY_CAST(trim(patrimonio) AS DECIMAL(20,2)) = 0 THEN NULL
+             ELSE TRY_CAST(trim(patrimonio) AS DECIMAL(20,2)) END AS aum,
+        horizonte AS horizon, fetched_at, payload_id, pos, wallet_order
+    FROM judged WHERE reason IS NULL)
+"""
+
+# Compounded annual yield of a history table ``hist`` from each fund's
+# previous row and the calendar gap.
+_YIELD_SELECT = """
+SELECT wallet, fund, day, nav, aum, horizon,
+    CASE WHEN lag(nav) OVER w IS NULL OR lag(nav) OVER w = 0 OR nav IS NULL THEN NULL
+         ELSE (pow(CAST(nav AS DOUBLE) / CAST(lag(nav) OVER w AS DOUBLE),
+                   365.0 / date_diff('day', lag(day) OVER w, day)) - 1) * 100 END AS yield_pct
+FROM hist WINDOW w AS (PARTITION BY fund ORDER BY day)
+"""
+
+WALLET_FUND_MATCHES_SQL = f"""
+WITH {_MATCHED_CTES}
+SELECT payload_id, req_day, wallet, wallet_order, pos, fondo, matches FROM matched
+"""
+
+FUND_FEED_CLEAN_SQL = """
+SELECT payload_id, pos, req_day, fetched_at, fondo,
+    TRY_CAST(trim(vcp) AS DECIMAL(18,6)) AS nav,
+    CASE WHEN patrimonio IS NULL OR lower(trim(patrimonio)) IN ('', 'null') THEN NULL
+         WHEN TRY_CAST(trim(patrimonio) AS DECIMAL(20,2)) = 0 THEN NULL
+         ELSE TRY_CAST(trim(patrimonio) AS DECIMAL(20,2)) END AS aum,
+    horizonte,
+    CASE WHEN vcp IS NULL OR lower(trim(vcp)) IN ('', 'null') THEN 'missing'
+         WHEN TRY_CAST(trim(vcp) AS DECIMAL(18,6)) IS NULL THEN 'invalid' ELSE 'ok' END AS nav_status
+FROM fund_feed
+"""
+
+FUND_FEED_REJECTS_SQL = f"""
+WITH {_MATCHED_CTES}
+SELECT payload_id, req_day, pos, wallet, fondo, vcp, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+LATEST_FUND_VALUES_SQL = """
+SELECT fondo, req_day, fetched_at, payload_id, vcp, patrimonio, horizonte,
+    count(DISTINCT payload_id) OVER (PARTITION BY fondo, req_day) AS fetches
+FROM fund_feed WHERE fondo IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY fondo, req_day ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
+"""
+
+FUND_FEED_REVISIONS_SQL = f"""
+WITH clean AS ({FUND_FEED_CLEAN_SQL})
+SELECT fondo, req_day,
+    arg_min(nav, (fetched_at, payload_id, pos)) AS first_nav,
+    min(fetched_at) AS first_fetched_at,
+    arg_max(nav, (fetched_at, payload_id, pos)) AS last_nav,
+    max(fetched_at) AS last_fetched_at,
+    count(*) AS fetches, count(DISTINCT nav) AS distinct_navs
+FROM clean WHERE nav_status = 'ok' AND fondo IS NOT NULL
+GROUP BY fondo, req_day HAVING count(DISTINCT nav) >= 2
+"""
+
+FUND_HISTORY_REBUILD_SQL = f"""
+WITH {_MATCHED_CTES},
+hist AS (
+    SELECT wallet, fund, day, nav, aum, horizon FROM cands
+    QUALIFY row_number() OVER (PARTITION BY fund, day ORDER BY fetched_at, payload_id, pos, wallet_order, wallet) = 1)
+{_YIELD_SELECT}
+"""
+
+# The daily batch: payloads fetched by the latest fetch time for the ten
+# requested days ending on its date.
+_DAILY_FEED = """
+fund_feed AS (
+    SELECT * FROM fund_feed_all
+    WHERE fetched_at <= (SELECT max(fetched_at) FROM fund_feed_all)
+      AND req_day BETWEEN CAST((SELECT max(fetched_at) FROM fund_feed_all) AS DATE) - INTERVAL 9 DAY
+                      AND CAST((SELECT max(fetched_at) FROM fund_feed_all) AS DATE))
+"""
+
+FUND_FEED_LOAD_SQL = f"""
+WITH fund_feed_all AS (SELECT * FROM fund_feed), {_DAILY_FEED}, {_MATCHED_CTES},
+firsts AS (
+    SELECT wallet, fund, day, nav, aum, horizon FROM cands
+    QUALIFY row_number() OVER (PARTITION BY fund, day ORDER BY fetched_at, payload_id, pos, wallet_order, wallet) = 1),
+hist AS (
+    SELECT wallet, fund, day, nav, aum, horizon FROM fund_nav
+    UNION ALL
+    SELECT f.* FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM fund_nav n WHERE n.fund = f.fund AND n.day = f.day))
+{_YIELD_SELECT}
+"""
+
+FUND_LOAD_COUNTS_SQL = f"""
+WITH fund_feed_all AS (SELECT * FROM fund_feed), {_DAILY_FEED}, {_MATCHED_CTES},
+keys AS (SELECT DISTINCT fund, day FROM cands),
+flagged AS (SELECT k.*, EXISTS (SELECT 1 FROM fund_nav n WHERE n.fund = k.fund AND n.day = k.day) AS present FROM keys k)
+SELECT (SELECT count(*) FROM cands) AS candidate_rows,
+    (SELECT count(*) FROM flagged) AS distinct_keys,
+    (SELECT count(*) FROM flagged WHERE NOT present) AS new_keys,
+    (SELECT count(*) FROM flagged WHERE present) AS existing_keys,
+    (SELECT count(*) FROM judged WHERE reason IS NOT NULL) AS rejected
+"""

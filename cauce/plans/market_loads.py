@@ -223,3 +223,91 @@ def deposit_feed_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     dups = feed.join(dup_keys, ["fetched_at", "entidad"], "left_semi").select(
         "fetched_at", "pos", F.lit("duplicate_key").alias("rule"))
     return row_rules.unionByName(dups)
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+# Typed history rows of the seven kinds dated inside the fetch's year.
+_FX_ROWS = """
+fx_rows AS (
+    SELECT fetched_at, pos, CAST(TRY_STRPTIME(fecha, '%Y-%m-%d') AS DATE) AS day,
+        CASE WHEN kind = 'contadoconliqui' THEN 'Contado con liquidación'
+             ELSE upper(substr(kind, 1, 1)) || lower(substr(kind, 2)) END AS kind,
+        TRY_CAST(trim(compra) AS DECIMAL(10,2)) AS bid, TRY_CAST(trim(venta) AS DECIMAL(10,2)) AS ask
+    FROM fx_feed
+    WHERE kind IN ('oficial', 'blue', 'bolsa', 'contadoconliqui', 'mayorista', 'cripto', 'tarjeta'))
+"""
+
+# Midpoint of a quote: the double mean, rounded half up from its shortest
+# decimal text (which shows the binary value).
+_MID = "CAST(CAST((CAST(bid AS DOUBLE) + CAST(ask AS DOUBLE)) / 2 AS VARCHAR) AS DECIMAL(10,2))"
+
+FX_HISTORY_LOAD_SQL = f"""
+WITH {_FX_ROWS}
+SELECT day, kind, bid, ask, {_MID} AS mid FROM fx_rows
+WHERE day IS NOT NULL AND year(day) = year(fetched_at) AND bid IS NOT NULL AND ask IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY day, kind ORDER BY fetched_at, pos) = 1
+"""
+
+# Every poll's loadable quotes: per name the highest position, kept only when
+# both prices parse.
+_POLL_ROWS = """
+poll_last AS (
+    SELECT * FROM fx_polls QUALIFY row_number() OVER (PARTITION BY loaded_at, nombre ORDER BY pos DESC) = 1),
+poll_rows AS (
+    SELECT loaded_at, nombre AS kind, TRY_CAST(trim(compra) AS DECIMAL(10,2)) AS bid,
+        TRY_CAST(trim(venta) AS DECIMAL(10,2)) AS ask,
+        CAST(TRY_CAST(fechaActualizacion AS TIMESTAMPTZ) AS TIMESTAMP) AS source_updated_at
+    FROM poll_last),
+poll_ok AS (SELECT * FROM poll_rows WHERE bid IS NOT NULL AND ask IS NOT NULL)
+"""
+
+FX_SNAPSHOT_LOAD_SQL = f"""
+WITH {_POLL_ROWS}
+SELECT loaded_at, kind, bid, ask, {_MID} AS mid FROM poll_ok
+WHERE loaded_at = (SELECT max(loaded_at) FROM poll_ok)
+"""
+
+FX_POLL_HISTORY_SQL = f"""
+WITH {_POLL_ROWS}
+SELECT loaded_at, kind, bid, ask, {_MID} AS mid, source_updated_at FROM poll_ok
+"""
+
+INFLATION_LOAD_SQL = """
+WITH parsed AS (
+    SELECT fetched_at, pos, CAST(TRY_STRPTIME(fecha, '%Y-%m-%d') AS DATE) AS day,
+        TRY_CAST(trim(valor) AS DECIMAL(10,2)) AS pct
+    FROM inflation_feed),
+kept AS (
+    SELECT * FROM parsed
+    WHERE day IS NOT NULL AND pct IS NOT NULL AND CAST(day AS TIMESTAMP) >= fetched_at - INTERVAL 365 DAY
+    QUALIFY row_number() OVER (PARTITION BY fetched_at, day ORDER BY pos DESC) = 1)
+SELECT day, arg_max(pct, fetched_at) AS monthly_pct, min(fetched_at) AS created_at, max(fetched_at) AS updated_at
+FROM kept GROUP BY day
+"""
+
+DEPOSIT_RATES_LOAD_SQL = """
+WITH rows AS (
+    SELECT fetched_at, pos, coalesce(entidad, 'Desconocido') AS bank, CAST(fetched_at AS DATE) AS day,
+        coalesce(TRY_CAST(trim(tnaClientes) AS DECIMAL(10,4)), CAST(0 AS DECIMAL(10,4))) AS rate_client,
+        coalesce(TRY_CAST(trim(tnaNoClientes) AS DECIMAL(10,4)), CAST(0 AS DECIMAL(10,4))) AS rate_other
+    FROM deposit_feed)
+SELECT bank, day, rate_client, rate_other FROM rows WHERE length(bank) <= 150
+QUALIFY row_number() OVER (PARTITION BY bank, day ORDER BY fetched_at DESC, pos DESC) = 1
+"""
+
+DEPOSIT_FEED_VIOLATIONS_SQL = """
+SELECT fetched_at, pos, 'bank_missing' AS rule FROM deposit_feed WHERE entidad IS NULL
+UNION ALL
+SELECT fetched_at, pos, 'bank_too_long' FROM deposit_feed WHERE length(entidad) > 150
+UNION ALL
+SELECT fetched_at, pos, 'rate_missing' FROM deposit_feed WHERE tnaClientes IS NULL OR tnaNoClientes IS NULL
+UNION ALL
+SELECT fetched_at, pos, 'rate_invalid' FROM deposit_feed
+WHERE (tnaClientes IS NOT NULL AND TRY_CAST(trim(tnaClientes) AS DECIMAL(10,4)) IS NULL)
+   OR (tnaNoClientes IS NOT NULL AND TRY_CAST(trim(tnaNoClientes) AS DECIMAL(10,4)) IS NULL)
+UNION ALL
+SELECT fetched_at, pos, 'duplicate_key' FROM deposit_feed
+WHERE entidad IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY fetched_at, entidad) > 1
+"""

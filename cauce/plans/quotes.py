@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cauce.plans.market_loads import fx_history_table, snapshot_table
+from cauce.plans.market_loads import FX_HISTORY_LOAD_SQL, FX_SNAPSHOT_LOAD_SQL, fx_history_table, snapshot_table
 from cauce.sources.tables import read_table
 
 # Display priority of the current quotes; any other kind comes after them.
@@ -69,3 +69,35 @@ def headline_of(board: DataFrame, kinds: Sequence[str] = HEADLINE_KINDS, k: int
 def headline_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five headline quotes: only the listed kinds, in board order."""
     return headline_of(quote_board(spark, source_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+QUOTE_SPREADS_SQL = f"""
+WITH hist AS ({FX_HISTORY_LOAD_SQL})
+SELECT day, kind, CAST(ask - bid AS DECIMAL(11,2)) AS spread,
+    CASE WHEN bid = 0 THEN NULL
+         ELSE round_even(CAST(ask - bid AS DOUBLE) / CAST(bid AS DOUBLE) * 100, 2) END AS spread_pct
+FROM hist
+"""
+
+QUOTE_BOARD_SQL = f"""
+WITH snap AS ({FX_SNAPSHOT_LOAD_SQL}),
+pri AS (
+    SELECT *, CASE kind WHEN 'Oficial' THEN 1 WHEN 'Blue' THEN 2 WHEN 'MEP' THEN 3 WHEN 'CCL' THEN 4
+                        WHEN 'Cripto' THEN 5 ELSE 6 END AS priority
+    FROM snap)
+SELECT CAST(row_number() OVER (ORDER BY priority, kind) AS INTEGER) AS rank, kind, priority, bid, ask, mid,
+    CAST(ask - bid AS DECIMAL(11,2)) AS spread,
+    CASE WHEN bid = 0 THEN NULL
+         ELSE round_even(CAST(ask - bid AS DOUBLE) / CAST(bid AS DOUBLE) * 100, 2) END AS spread_pct,
+    loaded_at
+FROM pri
+"""
+
+HEADLINE_QUOTES_SQL = f"""
+WITH board AS ({QUOTE_BOARD_SQL})
+SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS rank, kind, bid, ask, mid
+FROM board WHERE kind IN ('Oficial', 'Blue', 'MEP', 'CCL', 'Cripto')
+ORDER BY rank LIMIT 5
+"""

@@ -36,3 +36,43 @@ def fund_yields(spark: SparkSession, source_dir: str) -> DataFrame:
 def wallet_yield_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per wallet, a base-100 index accruing each row's yield for one day."""
     return hist.wallet_yield_index(hist.fund_yields(read_table(spark, source_dir, "fund_nav")))
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+FUND_NAV_VIOLATIONS_SQL = """
+SELECT wallet, fund, day, 'duplicate_key' AS rule FROM fund_nav
+QUALIFY count(*) OVER (PARTITION BY fund, day) > 1
+UNION ALL
+SELECT wallet, fund, day, 'null_required' FROM fund_nav
+WHERE wallet IS NULL OR fund IS NULL OR day IS NULL OR nav IS NULL
+UNION ALL
+SELECT wallet, fund, day, 'too_long' FROM fund_nav
+WHERE length(wallet) > 50 OR length(fund) > 200 OR length(horizon) > 20
+UNION ALL
+SELECT wallet, fund, day, 'non_positive_nav' FROM fund_nav WHERE nav <= 0
+"""
+
+FUND_SERIES_EDGES_SQL = """
+SELECT fund, CAST(rn AS INTEGER) AS rn, wallet, day, nav FROM (
+    SELECT *, row_number() OVER (PARTITION BY fund ORDER BY day DESC) AS rn FROM fund_nav)
+WHERE rn <= 5
+"""
+
+FUND_YIELDS_SQL = """
+SELECT wallet, fund, day, CAST(nav AS DOUBLE) AS nav,
+    CASE WHEN lag(nav) OVER w IS NULL OR lag(nav) OVER w = 0 OR nav IS NULL THEN NULL
+         ELSE (pow(CAST(nav AS DOUBLE) / CAST(lag(nav) OVER w AS DOUBLE),
+                   365.0 / date_diff('day', lag(day) OVER w, day)) - 1) * 100 END AS yield_pct
+FROM fund_nav WINDOW w AS (PARTITION BY fund ORDER BY day)
+"""
+
+WALLET_YIELD_INDEX_SQL = f"""
+WITH y AS ({FUND_YIELDS_SQL}),
+f AS (SELECT wallet, fund, day, 1 + coalesce(yield_pct, 0) / 100 / 365 AS factor FROM y)
+SELECT wallet, fund, day,
+    100 * product(factor) OVER (PARTITION BY wallet ORDER BY day, fund
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        / first_value(factor) OVER (PARTITION BY wallet ORDER BY day, fund) AS index
+FROM f
+"""

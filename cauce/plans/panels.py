@@ -21,7 +21,8 @@ from cauce.operators.align import (align_outer, calendar_spine as spine_of, carr
                                    forward_fill, panel_bounds)
 from cauce.operators.history import fund_yields, wallet_daily_nav as daily_nav_of, wallet_yield_index
 from cauce.operators.inflation import daily_index_asof, daily_index_own_month
-from cauce.plans.market_loads import fx_history_table, inflation_table
+from cauce.plans.history import WALLET_YIELD_INDEX_SQL
+from cauce.plans.market_loads import FX_HISTORY_LOAD_SQL, INFLATION_LOAD_SQL, fx_history_table, inflation_table
 from cauce.sources.tables import read_table
 
 INFLATION_SERIES = "inflation"
@@ -180,3 +181,129 @@ def research_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wallet NAVs, the Blue dollar midpoint and as-of inflation on the Blue
     dollar's daily calendar."""
     return research_of(Inputs(spark, source_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+WALLET_DAILY_NAV_SQL = """
+SELECT wallet, day, avg(CAST(nav AS DOUBLE)) AS nav, count(*) AS funds FROM fund_nav GROUP BY wallet, day
+"""
+
+ALIGNED_OUTER_PANEL_SQL = """
+WITH d AS (SELECT wallet, day, avg(CAST(nav AS DOUBLE)) AS nav FROM fund_nav GROUP BY wallet, day),
+w AS (SELECT DISTINCT wallet FROM d),
+days AS (SELECT DISTINCT day FROM d)
+SELECT w.wallet, days.day, d.nav FROM w CROSS JOIN days LEFT JOIN d ON d.wallet = w.wallet AND d.day = days.day
+"""
+
+CALENDAR_SPINE_SQL = """
+WITH b AS (SELECT wallet, min(day) AS lo, max(day) AS hi FROM fund_nav GROUP BY wallet),
+s AS (SELECT wallet, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+seen AS (SELECT DISTINCT wallet, day FROM fund_nav)
+SELECT s.wallet, s.day, seen.day IS NOT NULL AS observed
+FROM s LEFT JOIN seen ON seen.wallet = s.wallet AND seen.day = s.day
+"""
+
+FILLED_FUND_CALENDAR_SQL = """
+WITH d AS (SELECT wallet, day, avg(CAST(nav AS DOUBLE)) AS nav FROM fund_nav GROUP BY wallet, day),
+b AS (SELECT wallet, min(day) AS lo FROM d GROUP BY wallet),
+s AS (SELECT b.wallet, CAST(unnest(generate_series(b.lo, (SELECT max(day) FROM d), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM b),
+j AS (
+    SELECT s.wallet, s.day, d.nav AS own,
+        last_value(d.nav IGNORE NULLS) OVER (PARTITION BY s.wallet ORDER BY s.day
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nav
+    FROM s LEFT JOIN d ON d.wallet = s.wallet AND d.day = s.day)
+SELECT wallet, day, nav, own IS NULL AND nav IS NOT NULL AS filled FROM j
+"""
+
+# The consolidated panel from daily fund observations ``fund_obs(series, day,
+# value)``: dollar asks joined on the union of dates, carried forward,
+# incomplete dates dropped, plus the own-month inflation index.
+_CONSOLIDATED_TAIL = f"""
+fx AS ({FX_HISTORY_LOAD_SQL}),
+infl AS ({INFLATION_LOAD_SQL}),
+obs AS (
+    SELECT 'fund' AS asset_class, series, day, value FROM fund_obs WHERE value IS NOT NULL
+    UNION ALL
+    SELECT 'fx', kind, day, CAST(ask AS DOUBLE) FROM fx WHERE ask IS NOT NULL),
+dates AS (SELECT DISTINCT day FROM obs),
+series AS (SELECT DISTINCT asset_class, series FROM obs),
+filled AS (
+    SELECT s.asset_class, s.series, d.day,
+        last_value(o.value IGNORE NULLS) OVER (PARTITION BY s.asset_class, s.series ORDER BY d.day
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+    FROM series s CROSS JOIN dates d
+    LEFT JOIN obs o ON o.asset_class = s.asset_class AND o.series = s.series AND o.day = d.day),
+complete AS (SELECT day FROM filled GROUP BY day HAVING count(value) = count(*)),
+panel AS (SELECT f.* FROM filled f JOIN complete USING (day)),
+cal AS (
+    SELECT CAST(unnest(generate_series((SELECT min(day) FROM panel), (SELECT max(day) FROM panel),
+                                       INTERVAL 1 DAY)) AS DATE) AS day),
+monthly AS (
+    SELECT date_trunc('month', day) AS m, arg_max(CAST(monthly_pct AS DOUBLE), day) AS pct FROM infl GROUP BY 1),
+calp AS (
+    SELECT cal.day,
+        coalesce(last_value(monthly.pct IGNORE NULLS) OVER (ORDER BY cal.day
+                                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                 3.0) AS pct
+    FROM cal LEFT JOIN monthly ON monthly.m = date_trunc('month', cal.day)),
+idx AS (
+    SELECT day, product(pow(1 + pct / 100, 1.0 / 30)) OVER (ORDER BY day
+                                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+    FROM calp)
+SELECT asset_class, series, day, value FROM panel
+UNION ALL
+SELECT 'inflation', 'inflation', idx.day, idx.value FROM idx JOIN complete USING (day)
+"""
+
+CONSOLIDATED_PANEL_SQL = f"""
+WITH fund_obs AS (SELECT wallet AS series, day, avg(CAST(nav AS DOUBLE)) AS value FROM fund_nav GROUP BY wallet, day),
+{_CONSOLIDATED_TAIL}
+"""
+
+CONSOLIDATED_YIELD_PANEL_SQL = f"""
+WITH wyi AS ({WALLET_YIELD_INDEX_SQL}),
+fund_obs AS (SELECT wallet AS series, day, avg(index) AS value FROM wyi GROUP BY wallet, day),
+{_CONSOLIDATED_TAIL}
+"""
+
+RESEARCH_PANEL_SQL = f"""
+WITH fx AS ({FX_HISTORY_LOAD_SQL}),
+infl AS ({INFLATION_LOAD_SQL}),
+kind_rows AS (SELECT day, CAST(mid AS DOUBLE) AS value FROM fx WHERE kind = 'Blue'),
+cal AS (
+    SELECT CAST(unnest(generate_series((SELECT min(day) FROM kind_rows), (SELECT max(day) FROM kind_rows),
+                                       INTERVAL 1 DAY)) AS DATE) AS day),
+wd AS (SELECT wallet, day, avg(CAST(nav AS DOUBLE)) AS value FROM fund_nav GROUP BY wallet, day),
+wallets AS (SELECT DISTINCT wallet FROM fund_nav),
+fund_grid AS (
+    SELECT 'fund' AS asset_class, w.wallet AS series, cal.day,
+        last_value(wd.value IGNORE NULLS) OVER (PARTITION BY w.wallet ORDER BY cal.day
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+    FROM wallets w CROSS JOIN cal LEFT JOIN wd ON wd.wallet = w.wallet AND wd.day = cal.day),
+fx_grid AS (
+    SELECT 'fx' AS asset_class, 'Blue' AS series, cal.day,
+        last_value(k.value IGNORE NULLS) OVER (ORDER BY cal.day
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+    FROM cal LEFT JOIN kind_rows k ON k.day = cal.day),
+infl_grid AS (
+    SELECT cal.day,
+        pow(1 + last_value(CAST(i.monthly_pct AS DOUBLE) IGNORE NULLS)
+                    OVER (ORDER BY cal.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 100, 1.0 / 30) - 1
+            AS daily
+    FROM cal LEFT JOIN infl i ON i.day = cal.day),
+infl_idx AS (
+    SELECT day, daily,
+        CASE WHEN daily IS NULL THEN NULL
+             ELSE 100 * product(1 + daily) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END
+            AS idx
+    FROM infl_grid),
+panel AS (
+    SELECT * FROM fund_grid
+    UNION ALL SELECT * FROM fx_grid
+    UNION ALL SELECT 'inflation', 'inflation_daily', day, daily FROM infl_idx
+    UNION ALL SELECT 'inflation', 'inflation_index', day, idx FROM infl_idx),
+complete AS (SELECT day FROM panel GROUP BY day HAVING count(value) = count(*))
+SELECT asset_class, series, day, value FROM panel JOIN complete USING (day)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cauce.operators import stats
 from cauce.operators.performance import INFLATION, daily_returns as returns_of, real_return_index as real_index_of
-from cauce.plans.panels import Inputs, research_of
+from cauce.plans.panels import RESEARCH_PANEL_SQL, Inputs, research_of
 
 
 def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,3 +100,76 @@ def notebook_report(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*cols)
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+DAILY_RETURNS_SQL = f"""
+WITH rp AS ({RESEARCH_PANEL_SQL}),
+moves AS (
+    SELECT asset_class, series, day, lag(day) OVER w AS prev_day,
+        CASE WHEN lag(value) OVER w = 0 THEN NULL ELSE (value / lag(value) OVER w - 1) * 100 END AS return_pct
+    FROM rp WHERE asset_class <> 'inflation'
+    WINDOW w AS (PARTITION BY asset_class, series ORDER BY day))
+SELECT asset_class, series, day, return_pct FROM moves WHERE prev_day IS NOT NULL
+UNION ALL
+SELECT 'inflation', 'inflation', day, value * 100 FROM rp
+WHERE series = 'inflation_daily' AND day > (SELECT min(day) FROM rp)
+"""
+
+DESCRIBE_RETURNS_SQL = f"""
+WITH dr AS ({DAILY_RETURNS_SQL})
+SELECT asset_class, series, count(*) AS n, avg(return_pct) AS mean, stddev_samp(return_pct) AS sd,
+    min(return_pct) AS min, quantile_cont(return_pct, 0.25) AS q25, quantile_cont(return_pct, 0.5) AS q50,
+    quantile_cont(return_pct, 0.75) AS q75, max(return_pct) AS max
+FROM dr WHERE return_pct IS NOT NULL GROUP BY asset_class, series
+"""
+
+RETURN_CORRELATIONS_SQL = f"""
+WITH dr AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE return_pct IS NOT NULL),
+full_days AS (
+    SELECT day FROM dr GROUP BY day HAVING count(*) = (SELECT count(DISTINCT series) FROM dr)),
+x AS (SELECT dr.series, dr.day, dr.return_pct AS r FROM dr JOIN full_days USING (day))
+SELECT a.series AS series_a, b.series AS series_b,
+    CASE WHEN stddev_samp(a.r) = 0 OR stddev_samp(b.r) = 0 THEN NULL ELSE corr(a.r, b.r) END AS corr,
+    count(*) AS n
+FROM x a JOIN x b ON a.day = b.day GROUP BY a.series, b.series
+"""
+
+# Box-plot fences of each instrument's returns.
+_FENCES = f"""
+dr AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE return_pct IS NOT NULL AND asset_class <> 'inflation'),
+q AS (
+    SELECT series, quantile_cont(return_pct, 0.25) AS q25, quantile_cont(return_pct, 0.5) AS q50,
+        quantile_cont(return_pct, 0.75) AS q75
+    FROM dr GROUP BY series),
+f AS (SELECT *, q75 - q25 AS iqr, q25 - 1.5 * (q75 - q25) AS lf, q75 + 1.5 * (q75 - q25) AS hf FROM q)
+"""
+
+BOX_STATS_SQL = f"""
+WITH {_FENCES}
+SELECT f.series, f.q25, f.q50, f.q75, f.iqr,
+    min(CASE WHEN dr.return_pct >= f.lf THEN dr.return_pct END) AS low_whisker,
+    max(CASE WHEN dr.return_pct <= f.hf THEN dr.return_pct END) AS high_whisker,
+    count(CASE WHEN dr.return_pct < f.lf OR dr.return_pct > f.hf THEN 1 END) AS outliers
+FROM dr JOIN f USING (series) GROUP BY f.series, f.q25, f.q50, f.q75, f.iqr
+"""
+
+RETURN_OUTLIERS_SQL = f"""
+WITH {_FENCES}
+SELECT dr.series, dr.day, dr.return_pct, CASE WHEN dr.return_pct < f.lf THEN 'low' ELSE 'high' END AS side
+FROM dr JOIN f USING (series) WHERE dr.return_pct < f.lf OR dr.return_pct > f.hf
+"""
+
+REAL_RETURN_INDEX_SQL = f"""
+WITH dr AS ({DAILY_RETURNS_SQL}),
+infl AS (SELECT day, return_pct AS i FROM dr WHERE asset_class = 'inflation'),
+real AS (
+    SELECT dr.asset_class, dr.series, dr.day, 1 + (dr.return_pct - infl.i) / 100 AS f
+    FROM dr LEFT JOIN infl USING (day) WHERE dr.asset_class <> 'inflation')
+SELECT asset_class, series, day,
+    CASE WHEN f IS NULL THEN NULL
+         ELSE 100 * product(f) OVER (PARTITION BY asset_class, series ORDER BY day
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS index
+FROM real
+"""

@@ -341,3 +341,26 @@ SELECT (SELECT count(*) FROM cands) AS candidate_rows,
     (SELECT count(*) FROM flagged WHERE present) AS existing_keys,
     (SELECT count(*) FROM judged WHERE reason IS NOT NULL) AS rejected
 """
+
+REFRESH_YIELDS_SQL = f"""
+WITH after AS ({FUND_FEED_LOAD_SQL}),
+hist AS (SELECT wallet, fund, day, nav, aum, horizon FROM fund_nav),
+before AS ({_YIELD_SELECT})
+SELECT a.fund, a.day, b.yield_pct AS old_yield_pct, a.yield_pct
+FROM after a LEFT JOIN before b ON b.fund = a.fund AND b.day = a.day
+WHERE b.fund IS NULL OR a.yield_pct IS DISTINCT FROM b.yield_pct
+"""
+
+# Every payload applied once over the stored history: stored rows stay, each
+# absent key takes its first candidate over the whole feed.
+FUND_FEED_STREAM_SQL = f"""
+WITH {_MATCHED_CTES},
+firsts AS (
+    SELECT wallet, fund, day, nav, aum, horizon FROM cands
+    QUALIFY row_number() OVER (PARTITION BY fund, day ORDER BY fetched_at, payload_id, pos, wallet_order, wallet) = 1),
+hist AS (
+    SELECT wallet, fund, day, nav, aum, horizon FROM fund_nav
+    UNION ALL
+    SELECT f.* FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM fund_nav n WHERE n.fund = f.fund AND n.day = f.day))
+{_YIELD_SELECT}
+"""

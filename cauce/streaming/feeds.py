@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.operators import fund_store
-from cauce.plans.fund_loads import load_fund_batch
-from cauce.plans.market_loads import (current_snapshot, load_deposit_rates, load_fx_history, load_fx_snapshot,
-                                      load_inflation, stored_deposit_rates)
+from cauce.plans.fund_loads import FUND_FEED_STREAM_SQL, load_fund_batch
+from cauce.plans.market_loads import (DEPOSIT_RATES_LOAD_SQL, FX_HISTORY_LOAD_SQL, FX_SNAPSHOT_LOAD_SQL,
+                                      INFLATION_LOAD_SQL, current_snapshot, load_deposit_rates, load_fx_history,
+                                      load_fx_snapshot, load_inflation, stored_deposit_rates)
 from cauce.sources.store import TableStore, new_run_root
 from cauce.sources.tables import FX_HISTORY, INFLATION, read_table
 from cauce.streaming.loads import landing_of, run_load
@@ -95,5 +96,14 @@ def fund_feed_stream(spark: SparkSession, source_dir: str, landing: str | None =
     return fund_store.stored_history(store).select(*fund_store.STORED_COLUMNS)
 
 
+# --- reference SQL (DuckDB, tables registered as views by name) ---------------
+# A continuous load ends with exactly the rows of the batch load over the whole
+# feed.
+
+FX_HISTORY_STREAM_SQL = FX_HISTORY_LOAD_SQL
+FX_SNAPSHOT_STREAM_SQL = FX_SNAPSHOT_LOAD_SQL
+INFLATION_STREAM_SQL = INFLATION_LOAD_SQL
+DEPOSIT_RATES_STREAM_SQL = DEPOSIT_RATES_LOAD_SQL
+
 __all__ = ["fx_history_stream", "fx_snapshot_stream", "inflation_stream", "deposit_rates_stream",
-           "fund_feed_stream"]
+           "fund_feed_stream", "FUND_FEED_STREAM_SQL"]

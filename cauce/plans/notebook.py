@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cauce.operators import stats
 from cauce.operators.performance import INFLATION, daily_returns as returns_of, real_return_index as real_index_of
 from cauce.plans.panels import RESEARCH_PANEL_SQL, Inputs, research_of
+from cauce.sources.store import materialize
 
 
 def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,12 +68,12 @@ def notebook_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Sections: ``base100`` (panel rebased to its first date), ``summary``,
     ``correlation``, ``histogram``, ``density``, ``box`` and ``real_index``.
-    The returns are checkpointed once and every section reads them, so the
-    panel is built a single time and a lost executor recomputes from the
-    checkpoint.
+    The panel and its returns are materialized once and every section reads
+    them, so the panel is built a single time and a lost executor re-reads
+    the written files.
     """
-    panel = research_of(Inputs(spark, source_dir)).checkpoint(eager=True)
-    returns = returns_of(panel).checkpoint(eager=True)
+    panel = materialize(research_of(Inputs(spark, source_dir)), "report-panel")
+    returns = materialize(returns_of(panel), "report-returns")
     first = Window.partitionBy("asset_class", "series").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     cols = ["section", "series", "label", "day", "value"]

@@ -23,6 +23,7 @@ from cauce.operators.history import fund_yields, wallet_daily_nav as daily_nav_o
 from cauce.operators.inflation import daily_index_asof, daily_index_own_month
 from cauce.plans.history import WALLET_YIELD_INDEX_SQL
 from cauce.plans.market_loads import FX_HISTORY_LOAD_SQL, INFLATION_LOAD_SQL, fx_history_table, inflation_table
+from cauce.sources.store import materialize
 from cauce.sources.tables import read_table
 
 INFLATION_SERIES = "inflation"
@@ -34,11 +35,15 @@ RESEARCH_KIND = "Blue"
 
 
 class Inputs:
-    """The tables a panel is built from, read once per job."""
+    """The tables a panel is built from. The loaded dollar history and
+    inflation are derived from their feeds once per job and materialized,
+    since a panel reads them several times."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._fx: DataFrame | None = None
+        self._inflation: DataFrame | None = None
 
     @property
     def fund_nav(self) -> DataFrame:
@@ -46,11 +51,16 @@ class Inputs:
 
     @property
     def fx_history(self) -> DataFrame:
-        return fx_history_table(read_table(self.spark, self.source_dir, "fx_feed"))
+        if self._fx is None:
+            self._fx = materialize(fx_history_table(read_table(self.spark, self.source_dir, "fx_feed")), "fx-history")
+        return self._fx
 
     @property
     def inflation(self) -> DataFrame:
-        return inflation_table(read_table(self.spark, self.source_dir, "inflation_feed"))
+        if self._inflation is None:
+            self._inflation = materialize(
+                inflation_table(read_table(self.spark, self.source_dir, "inflation_feed")), "inflation")
+        return self._inflation
 
 
 def fund_observations(fund_nav: DataFrame, metric: str = "nav") -> DataFrame:
@@ -73,8 +83,10 @@ def fx_observations(fx_history: DataFrame, column: str = "ask") -> DataFrame:
 
 def consolidate(obs: DataFrame, inflation: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Carried panel of ``obs`` plus the own-month inflation index over its
-    first to last date, kept on panel dates."""
-    panel = carried_panel(obs, groups)
+    first to last date, kept on panel dates. The observations and the carried
+    panel (one row per series and date) are each materialized once, as both
+    are read several times."""
+    panel = materialize(carried_panel(materialize(obs, "panel-obs"), groups), "panel")
     bounds = panel_bounds(panel, groups)
     infl = daily_index_own_month(inflation, bounds, groups)
     dates = panel.select(*groups, "day").distinct()
@@ -171,7 +183,7 @@ def research_of(inputs: Inputs, kind: str = RESEARCH_KIND) -> DataFrame:
                             "day", F.col("daily_rate").alias("value")).unionByName(
         infl.select(F.lit(INFLATION_SERIES).alias("asset_class"), F.lit("inflation_index").alias("series"),
                     "day", F.col("index").alias("value")))
-    panel = carried.unionByName(infl_rows)
+    panel = materialize(carried.unionByName(infl_rows), "research-panel")
     complete = (panel.groupBy("day").agg(F.count(F.lit(1)).alias("_n"), F.count("value").alias("_v"))
                 .where(F.col("_n") == F.col("_v")).select("day"))
     return panel.join(complete, "day", "left_semi").select("asset_class", "series", "day", "value")

@@ -89,3 +89,18 @@ class TableStore:
 
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a fresh folder under the checkpoint folder and
+    return it read back.
+
+    Used for small intermediates that a job reads several times (a panel's
+    observations, the loaded dollar history, the wallets' rates): later reads
+    scan the written files instead of recomputing the plan, and the lineage is
+    cut, so a lost executor re-reads files rather than recomputing upstream.
+    """
+    spark = df.sparkSession
+    path = new_run_root(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

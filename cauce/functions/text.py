@@ -26,12 +26,6 @@ def parse_decimal(c: Column, precision: int, scale: int) -> Column:
     return F.trim(c).try_cast(T.DecimalType(precision, scale))
 
 
-def is_number_text(c: Column) -> Column:
-    """True when the text parses as a number of any size."""
-    return F.trim(c).try_cast(T.DecimalType(38, 10)).isNotNull() | F.trim(c).try_cast(
-        T.DoubleType()).isNotNull()
-
-
 def parse_iso_date(c: Column) -> Column:
     """``yyyy-MM-dd`` text to a date; impossible dates such as 02-31 give NULL."""
     return F.try_to_date(c, "yyyy-MM-dd")

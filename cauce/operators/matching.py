@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cauce.operators.joins import fits_broadcast
+from cauce.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 
 # Length of the n-gram a pattern is indexed by in the shuffled fallback.
 _GRAM = 3
@@ -30,9 +30,11 @@ def _pattern_hits_ngram(elements: DataFrame, rules: DataFrame) -> DataFrame:
     the n-gram's position in the name."""
     keyed_rules = rules.withColumn("glen", F.least(F.length("pattern"), F.lit(_GRAM))).withColumn(
         "gram", F.substring("pattern", 1, _GRAM))
+    positions = F.when(F.col("glen") == 0, F.array(F.lit(1))).otherwise(
+        F.sequence(F.lit(1), F.greatest(F.length("lname") - F.col("glen") + 1, F.lit(1))))
     grams = (elements
-             .withColumn("glen", F.explode(F.sequence(F.lit(1), F.lit(_GRAM))))
-             .withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.length("lname") - F.col("glen") + 1, F.lit(1)))))
+             .withColumn("glen", F.explode(F.sequence(F.lit(0), F.lit(_GRAM))))
+             .withColumn("at", F.explode(positions))
              .withColumn("gram", F.expr("substring(lname, at, glen)"))
              .where(F.length("gram") == F.col("glen")))
     hits = grams.join(keyed_rules, ["gram", "glen"], "inner").where(
@@ -40,7 +42,7 @@ def _pattern_hits_ngram(elements: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.drop("gram", "glen", "at")
 
 
-def match_first_by_pattern(feed: DataFrame, rules: DataFrame) -> DataFrame:
+def match_first_by_pattern(feed: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """For each payload and wallet, the first element whose name matches.
 
     ``feed`` has ``payload_id, req_day, fetched_at, pos, fondo`` plus any
@@ -48,6 +50,9 @@ def match_first_by_pattern(feed: DataFrame, rules: DataFrame) -> DataFrame:
     Names are lower-cased with full Unicode rules, not trimmed or normalized;
     a NULL name never matches. One fund may be chosen by several wallets.
 
+    Rules past ``max_broadcast_rows`` are matched with the shuffled n-gram
+    join instead of a broadcast.
+
     Returns one row per (payload, wallet) with the chosen element's columns,
     ``wallet, wallet_order`` and ``matches``: how many elements of the payload
     matched the wallet.
@@ -55,7 +60,7 @@ def match_first_by_pattern(feed: DataFrame, rules: DataFrame) -> DataFrame:
     carry = [c for c in feed.columns if c not in ("payload_id", "req_day", "fetched_at")]
     elements = feed.where(F.col("fondo").isNotNull()).withColumn("lname", F.lower("fondo"))
     rule_rows = rules.select("wallet", "wallet_order", "pattern").dropDuplicates(["wallet", "pattern"])
-    if fits_broadcast(rule_rows):
+    if fits_broadcast(rule_rows, max_broadcast_rows):
         hits = _pattern_hits_broadcast(elements, rule_rows)
     else:
         hits = _pattern_hits_ngram(elements, rule_rows)

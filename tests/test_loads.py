@@ -145,3 +145,15 @@ def test_fund_stream_out_of_order_equals_whole_feed(spark, small_dir, scratch_di
     out = feeds.fund_feed_stream(spark, small_dir, landing=landing, root=root)
     problems = compare(out, small_dir, fund_loads.FUND_FEED_STREAM_SQL)
     assert not problems, "\n".join(problems)
+
+
+def test_ngram_matching_equals_broadcast_matching(spark, small_dir):
+    feed = read_table(spark, small_dir, "fund_feed").select("payload_id", "req_day", "fetched_at", "pos", "fondo")
+    rules = read_table(spark, small_dir, "wallet_rules")
+    # Extra made-up rules: a one-letter pattern, an empty pattern and a pattern longer than the n-gram.
+    extra = spark.createDataFrame([("Short", 9, "z"), ("Any", 10, ""), ("Long", 11, "ahorro plus - clase a")],
+                                  "wallet string, wallet_order long, pattern string")
+    rules = rules.unionByName(extra)
+    broadcast = match_first_by_pattern(feed, rules)
+    shuffled = match_first_by_pattern(feed, rules, max_broadcast_rows=0)
+    assert _same_rows(broadcast, shuffled)

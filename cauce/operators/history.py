@@ -42,16 +42,19 @@ def wallet_yield_index(with_yields: DataFrame) -> DataFrame:
     nominal rate: ``factor = 1 + coalesce(yield_pct, 0) / 100 / 365`` per row,
     rows ordered by day then fund, index = 100 * running product / first factor.
 
-    Computed in two levels so that no window holds a whole wallet: the product
-    of each (wallet, day) is an aggregate, the running product over days runs
-    on one row per wallet and day, and the running product inside a day runs on
-    that day's rows only.
+    Computed in two levels so that no window holds a whole wallet: the running
+    product inside a day runs on that day's rows, the running product across
+    days runs on one row per wallet and day, and the two are joined on
+    (wallet, day). Both levels read the same day-partitioned rows, so the
+    rows are shuffled once.
     """
     rows = with_yields.withColumn(
         "factor", F.lit(1.0) + F.coalesce(F.col("yield_pct"), F.lit(0.0)) / F.lit(100.0) / F.lit(365.0))
-    per_day = rows.groupBy("wallet", "day").agg(
-        F.product("factor").alias("day_factor"),
-        F.min_by("factor", "fund").alias("day_first_factor"),
+    in_day = Window.partitionBy("wallet", "day").orderBy("fund").rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.select("wallet", "fund", "day", F.product("factor").over(in_day).alias("within"))
+    per_day = within.groupBy("wallet", "day").agg(
+        F.max_by("within", "fund").alias("day_factor"),
+        F.min_by("within", "fund").alias("day_first_factor"),
     )
     by_day = Window.partitionBy("wallet").orderBy("day")
     days = per_day.select(
@@ -61,8 +64,6 @@ def wallet_yield_index(with_yields: DataFrame) -> DataFrame:
         F.first("day_first_factor").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("first_factor"),
     )
-    in_day = Window.partitionBy("wallet", "day").orderBy("fund").rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.select("wallet", "fund", "day", F.product("factor").over(in_day).alias("within"))
     return within.join(days, ["wallet", "day"]).select(
         "wallet", "fund", "day",
         (F.lit(100.0) * F.col("before") * F.col("within") / F.col("first_factor")).alias("index"),

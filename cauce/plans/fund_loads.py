@@ -19,7 +19,7 @@ from cauce.operators.fund_feed import (candidates, clean_fund_feed, judged_match
                                        rejects)
 from cauce.operators.history import fund_yields
 from cauce.operators.matching import match_first_by_pattern
-from cauce.sources.store import TableStore, new_run_root
+from cauce.sources.store import TableStore, materialize, new_run_root
 from cauce.sources.tables import read_table
 
 # Days of requested payloads a daily load re-reads, the requested day included.
@@ -116,14 +116,21 @@ def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_
 
     Matches elements to wallets, writes rejected matches with their reason
     (replacing this load's partition, so a replay does not duplicate them),
-    appends new fund-days and refreshes yields of touched funds. Returns the
-    number of new rows.
+    records what the batch offered, added and found stored (the
+    ``fund_load_counts`` table, one row per load), appends new fund-days and
+    refreshes yields of touched funds. Returns the counts and the number of
+    rows written.
     """
-    judged = matched(batch, rules)
+    judged = materialize(matched(batch, rules), "fund-batch")
     rej = rejects(judged).withColumn("load_id", F.lit(load_id))
     store.replace_partitions("fund_rejects", rej, ["load_id"])
+    counts = load_counts(store.read("fund_nav"), judged).withColumn("load_id", F.lit(load_id))
+    store.replace_partitions("fund_load_counts", counts, ["load_id"])
     new_rows = fund_store.apply_candidates(store, candidates(judged), replace_later=replace_later)
-    return {"new_rows": new_rows.count()}
+    report = store.read("fund_load_counts").where(F.col("load_id") == load_id).first().asDict()
+    report.pop("load_id", None)
+    report["new_rows"] = new_rows.count()
+    return report
 
 
 def _fresh_store(spark: SparkSession, label: str) -> TableStore:

@@ -311,3 +311,56 @@ SELECT fetched_at, pos, 'duplicate_key' FROM deposit_feed
 WHERE entidad IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY fetched_at, entidad) > 1
 """
+
+
+# --- deposit rate board ---------------------------------------------------------
+
+def rate_board_of(rates: DataFrame) -> DataFrame:
+    """Per day across banks: how many banks quote, how many offer a client and
+    a non-client rate (a zero rate means not offered), the best of each with
+    the bank offering it (ties to the smaller name), and the median of the
+    offered rates. One combining aggregate per day."""
+    client, other = F.col("rate_client"), F.col("rate_other")
+
+    def best(rate):
+        return F.min_by(F.struct(rate.alias("rate"), F.col("bank").alias("bank")),
+                        F.when(rate > 0, F.struct((-rate).alias("r"), F.col("bank").alias("b"))))
+
+    agg = rates.groupBy("day").agg(
+        F.count(F.lit(1)).alias("banks"),
+        F.count(F.when(client > 0, F.lit(1))).alias("client_banks"),
+        best(client).alias("_bc"),
+        F.percentile(F.when(client > 0, client.cast("double")), 0.5).alias("median_client_rate"),
+        F.count(F.when(other > 0, F.lit(1))).alias("other_banks"),
+        best(other).alias("_bo"),
+        F.percentile(F.when(other > 0, other.cast("double")), 0.5).alias("median_other_rate"),
+    )
+    return agg.select(
+        "day", "banks", "client_banks", F.col("_bc.rate").alias("best_client_rate"),
+        F.col("_bc.bank").alias("best_client_bank"), "median_client_rate", "other_banks",
+        F.col("_bo.rate").alias("best_other_rate"), F.col("_bo.bank").alias("best_other_bank"), "median_other_rate")
+
+
+def deposit_rate_board(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded deposit rates as a daily board: best and median client and
+    non-client rates and which banks offer the best."""
+    return rate_board_of(deposit_rates_table(read_table(spark, source_dir, "deposit_feed")))
+
+
+DEPOSIT_RATE_BOARD_SQL = f"""
+WITH r AS ({DEPOSIT_RATES_LOAD_SQL}),
+bc AS (SELECT day, rate_client, bank FROM r WHERE rate_client > 0
+       QUALIFY row_number() OVER (PARTITION BY day ORDER BY rate_client DESC, bank) = 1),
+bo AS (SELECT day, rate_other, bank FROM r WHERE rate_other > 0
+       QUALIFY row_number() OVER (PARTITION BY day ORDER BY rate_other DESC, bank) = 1),
+agg AS (
+    SELECT day, count(*) AS banks,
+        count(CASE WHEN rate_client > 0 THEN 1 END) AS client_banks,
+        quantile_cont(CASE WHEN rate_client > 0 THEN CAST(rate_client AS DOUBLE) END, 0.5) AS median_client_rate,
+        count(CASE WHEN rate_other > 0 THEN 1 END) AS other_banks,
+        quantile_cont(CASE WHEN rate_other > 0 THEN CAST(rate_other AS DOUBLE) END, 0.5) AS median_other_rate
+    FROM r GROUP BY day)
+SELECT agg.day, banks, client_banks, bc.rate_client AS best_client_rate, bc.bank AS best_client_bank,
+    median_client_rate, other_banks, bo.rate_other AS best_other_rate, bo.bank AS best_other_bank, median_other_rate
+FROM agg LEFT JOIN bc ON bc.day = agg.day LEFT JOIN bo ON bo.day = agg.day
+"""

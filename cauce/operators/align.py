@@ -90,6 +90,13 @@ def panel_bounds(panel: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def trailing_window(panel: DataFrame, days: int | Column, groups: Sequence[str] = ()) -> DataFrame:
     """Rows on dates ``>= last date - days`` of their group (inclusive, so the
     window spans ``days + 1`` calendar dates). ``days`` may be a column when
-    groups hold different window lengths."""
+    groups hold different window lengths.
+
+    The last date of a single panel is a scalar subquery (one aggregate, no
+    single-partition window over the panel's rows); with groups it is a
+    window partitioned by group.
+    """
+    if not groups:
+        return panel.where(F.col("day") >= F.date_sub(panel.agg(F.max("day")).scalar(), days))
     last = F.max("day").over(Window.partitionBy(*groups))
     return panel.withColumn("_hi", last).where(F.col("day") >= F.date_sub(F.col("_hi"), days)).drop("_hi")

@@ -35,15 +35,12 @@ RESEARCH_KIND = "Blue"
 
 
 class Inputs:
-    """The tables a panel is built from. The loaded dollar history and
-    inflation are derived from their feeds once per job and materialized,
-    since a panel reads them several times."""
+    """The tables a panel is built from: the stored fund history, and the
+    dollar history and inflation derived from their feeds."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self._fx: DataFrame | None = None
-        self._inflation: DataFrame | None = None
 
     @property
     def fund_nav(self) -> DataFrame:
@@ -51,16 +48,11 @@ class Inputs:
 
     @property
     def fx_history(self) -> DataFrame:
-        if self._fx is None:
-            self._fx = materialize(fx_history_table(read_table(self.spark, self.source_dir, "fx_feed")), "fx-history")
-        return self._fx
+        return fx_history_table(read_table(self.spark, self.source_dir, "fx_feed"))
 
     @property
     def inflation(self) -> DataFrame:
-        if self._inflation is None:
-            self._inflation = materialize(
-                inflation_table(read_table(self.spark, self.source_dir, "inflation_feed")), "inflation")
-        return self._inflation
+        return inflation_table(read_table(self.spark, self.source_dir, "inflation_feed"))
 
 
 def fund_observations(fund_nav: DataFrame, metric: str = "nav") -> DataFrame:
@@ -168,7 +160,7 @@ def research_of(inputs: Inputs, kind: str = RESEARCH_KIND) -> DataFrame:
     calendar; the inflation rate applies as-of from each figure's date inside
     the calendar. Dates on which any series is still empty are dropped.
     """
-    fx = inputs.fx_history.where(F.col("kind") == kind)
+    fx = materialize(inputs.fx_history.where(F.col("kind") == kind), "research-fx")
     frames = fx.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     lo = frames.select("lo").scalar()
     hi = frames.select("hi").scalar()

@@ -132,9 +132,16 @@ def inflation_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def inflation_table(inflation_feed: DataFrame) -> DataFrame:
-    """Stored inflation from a whole feed."""
-    empty = inflation_feed.sparkSession.createDataFrame([], INFLATION)
-    return inflation_merge(empty, inflation_feed)
+    """Stored inflation from a whole feed, as one aggregate per day: the value
+    of the latest payload, created at the first payload that offered the day
+    and updated at the last one (the same rows as loading every payload in
+    fetch order into an empty table)."""
+    rows = inflation_rows(inflation_feed)
+    return rows.groupBy("day").agg(
+        F.max_by("monthly_pct", "fetched_at").alias("monthly_pct"),
+        F.min("fetched_at").alias("created_at"),
+        F.max("fetched_at").alias("updated_at"),
+    ).select(*INFLATION_COLUMNS)
 
 
 def load_inflation(store: TableStore, batch: DataFrame) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cauce.operators.fund_feed import CANDIDATE_ORDER
 from cauce.operators.history import fund_yields
 from cauce.operators.keyed import first_per_key, new_keys
-from cauce.sources.store import TableStore
+from cauce.sources.store import TableStore, materialize
 
 FUND_KEYS = ("fund", "day")
 FUND_COLUMNS = ("wallet", "fund", "day", "nav", "aum", "horizon")
@@ -82,20 +82,20 @@ def apply_candidates(store: TableStore, cands: DataFrame, buckets: int = FUND_BU
     """Add new fund-days and refresh yields in the touched buckets.
 
     With ``replace_later`` a candidate also replaces a loaded row that came
-    from a later payload element. Returns the written rows (checkpointed, so
+    from a later payload element. Returns the written rows (materialized, so
     callers can count them without recomputing the batch). Replaying a batch
     finds nothing to write.
     """
     stored = store.read("fund_nav")
     pick = earlier_fund_days if replace_later else new_fund_days
-    new_rows = pick(stored, cands).checkpoint(eager=True)
+    new_rows = materialize(pick(stored, cands), "fund-new-rows")
     if new_rows.isEmpty():
         return new_rows
     buckets_hit = with_bucket(new_rows, buckets).select("fund_bucket").distinct()
     old = (stored.join(buckets_hit, "fund_bucket", "left_semi")
            .join(new_rows.select(*FUND_KEYS), list(FUND_KEYS), "left_anti").select(*FUND_COLUMNS, "src"))
     rewritten = with_bucket(with_yields(old.unionByName(new_rows)), buckets)
-    store.replace_partitions("fund_nav", rewritten, ["fund_bucket"])
+    store.replace_partitions("fund_nav", rewritten, ["fund_bucket"], reads_target=True)
     return new_rows
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cauce.operators.feeds import (BANK_NAME_MAX, judge_deposits, judge_fx_history, judge_fx_polls,
                                    judge_inflation)
 from cauce.operators.keyed import first_per_key, last_per_key, new_keys, upsert_audited
-from cauce.sources.store import TableStore, new_run_root
+from cauce.sources.store import TableStore, materialize, new_run_root
 from cauce.sources.tables import DEPOSIT_RATES, FX_HISTORY, FX_SNAPSHOT, INFLATION, read_table
 from cauce.functions.text import parse_decimal
 
@@ -150,7 +150,7 @@ def load_inflation(store: TableStore, batch: DataFrame) -> None:
     if inflation_rows(batch).isEmpty():
         return
     stored = store.read_or_empty("inflation", INFLATION)
-    merged = inflation_merge(stored, batch).checkpoint(eager=True)
+    merged = materialize(inflation_merge(stored, batch), "staging-inflation")
     store.overwrite("inflation", merged)
 
 
@@ -191,7 +191,7 @@ def load_deposit_rates(store: TableStore, batch: DataFrame, load_id: str) -> Non
         months = fresh.select("month").distinct()
         fresh = fresh.unionByName(stored.join(months, "month", "left_semi").select(*fresh.columns))
     merged = last_per_key(fresh, ["bank", "day"], ["src_fetched_at", "src_pos"])
-    store.replace_partitions("deposit_rates", merged, ["month"])
+    store.replace_partitions("deposit_rates", merged, ["month"], reads_target=True)
 
 
 def stored_deposit_rates(store: TableStore) -> DataFrame:

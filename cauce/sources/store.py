@@ -9,10 +9,10 @@ Spark write that never rewrites more than it must:
 * snapshots: each snapshot is appended as its own partition and readers take
   the latest complete one, so a half-written snapshot is never the current one.
 
-Before a partition that is also being read is replaced, the new content is cut
-from its lineage with a reliable ``checkpoint()`` into the cluster's checkpoint
-folder, so a lost executor recomputes from the checkpoint, never from a
-half-replaced input.
+Before a partition that is also being read is replaced, the new content is
+written to a staging folder under the cluster's checkpoint folder and read
+back, which cuts its lineage: a lost executor re-reads the staged files, never
+a half-replaced input.
 """
 
 from __future__ import annotations
@@ -75,12 +75,18 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
+                           reads_target: bool = False) -> None:
         """Replace exactly the partitions present in ``df``; others stay.
-        ``df`` is checkpointed first because it is usually derived from the
-        partitions it replaces."""
-        frozen = df.checkpoint(eager=True)
-        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+        When ``df`` is derived from the partitions it replaces
+        (``reads_target``), it is first written to a staging folder and read
+        back, so the overwrite never reads the files it is replacing and a
+        lost executor re-reads the staged files.
+        """
+        if reads_target:
+            df = materialize(df, f"staging-{name}")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def overwrite(self, name: str, df: DataFrame) -> None:

@@ -16,7 +16,7 @@ from cauce.plans.fund_loads import FUND_FEED_STREAM_SQL, load_fund_batch
 from cauce.plans.market_loads import (DEPOSIT_RATES_LOAD_SQL, FX_HISTORY_LOAD_SQL, FX_SNAPSHOT_LOAD_SQL,
                                       INFLATION_LOAD_SQL, current_snapshot, load_deposit_rates, load_fx_history,
                                       load_fx_snapshot, load_inflation, stored_deposit_rates)
-from cauce.sources.store import TableStore, new_run_root
+from cauce.sources.store import TableStore, materialize, new_run_root
 from cauce.sources.tables import FX_HISTORY, INFLATION, read_table
 from cauce.streaming.loads import landing_of, run_load
 
@@ -86,7 +86,7 @@ def fund_feed_stream(spark: SparkSession, source_dir: str, landing: str | None =
     store = TableStore(spark, f"{root}/tables")
     if store.read("fund_nav") is None:
         fund_store.initialize(store, read_table(spark, source_dir, "fund_nav"))
-    rules = read_table(spark, source_dir, "wallet_rules").checkpoint(eager=True)
+    rules = materialize(read_table(spark, source_dir, "wallet_rules"), "fund-stream-rules")
 
     def apply(st: TableStore, batch: DataFrame, batch_id: int) -> None:
         load_fund_batch(st, batch, rules, f"batch{batch_id}", replace_later=True)

@@ -86,7 +86,9 @@ class TableStore:
         """
         if reads_target:
             df = materialize(df, f"staging-{name}")
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per partition value writes it, so a partition gets one
+        # file per load instead of one per input task.
+        (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def overwrite(self, name: str, df: DataFrame) -> None:

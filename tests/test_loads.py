@@ -157,3 +157,15 @@ def test_ngram_matching_equals_broadcast_matching(spark, small_dir):
     broadcast = match_first_by_pattern(feed, rules)
     shuffled = match_first_by_pattern(feed, rules, max_broadcast_rows=0)
     assert _same_rows(broadcast, shuffled)
+
+
+def test_rebuild_ignores_input_order(spark, small_dir):
+    feed = read_table(spark, small_dir, "fund_feed")
+    rules = read_table(spark, small_dir, "wallet_rules")
+
+    def rebuilt(rows):
+        cands = candidates(judged_matches(match_first_by_pattern(rows, rules)))
+        return fund_store.with_yields(fund_store.first_candidates(cands))
+
+    shuffled = feed.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
+    assert _same_rows(rebuilt(feed), rebuilt(shuffled))

@@ -55,16 +55,27 @@ def first_candidates(cands: DataFrame) -> DataFrame:
     return first.select(*FUND_COLUMNS, F.struct(*CANDIDATE_ORDER).cast(SRC_TYPE).alias("src"))
 
 
+def _touched_part(stored: DataFrame, first: DataFrame) -> DataFrame:
+    """The stored rows that can share a key with ``first``: only the hash
+    buckets of its funds are scanned when the table is bucketed, so a small
+    batch reads a small part of a large history (partition pruning on the
+    bucket column)."""
+    if "fund_bucket" not in stored.columns:
+        return stored
+    return stored.join(with_bucket(first).select("fund_bucket").distinct(), "fund_bucket", "left_semi")
+
+
 def new_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
     """Candidates whose (fund, day) is not stored yet (first write wins)."""
-    return new_keys(stored, first_candidates(cands), FUND_KEYS)
+    first = first_candidates(cands)
+    return new_keys(_touched_part(stored, first), first, FUND_KEYS)
 
 
 def earlier_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
     """Candidates for new keys, or that come before the stored row's own
     payload element; rows without ``src`` (a starting history) always stay."""
     first = first_candidates(cands)
-    held = stored.select(*FUND_KEYS, F.col("src").alias("_held"), F.lit(True).alias("_stored"))
+    held = _touched_part(stored, first).select(*FUND_KEYS, F.col("src").alias("_held"), F.lit(True).alias("_stored"))
     j = first.join(held, list(FUND_KEYS), "left")
     wins = F.col("_stored").isNull() | (F.col("_held").isNotNull() & (F.col("src") < F.col("_held")))
     return j.where(wins).select(*FUND_COLUMNS, "src")

@@ -32,7 +32,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 WINDOW_BYTES = 16
 CHUNK_BYTES = 1024
 # Bytes of chunk text remembered per task; the cache starts anew beyond them.
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 32 << 20
 # How the vocabulary's pre-tokenizer splits a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -12,21 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cauce.llm.chunk_encoding import VOCABULARY_FILE, encode_documents
 from cauce.llm.simhash import near_duplicates
+from cauce.llm.source_mix import take_mix
+from cauce.llm.toxicity import fit_scorer, score_toxicity
 from cauce.sources.store import materialize
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The documents that aren't predicted toxic."""
+    scorer = fit_scorer(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    return score_toxicity(docs, scorer).where("predicted = 0").select(docs.columns)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     return near_duplicates(docs).where("is_first").select(docs.columns)
 
 
+def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The documents of a mix to the sources' weights; repeated ones recur."""
+    return take_mix(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents with the token ids of their texts."""
     return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near duplicates", keep_one_of_near_copies),
+    ("source mix", mix_to_weights),
     ("encoding", encode),
 ]
 

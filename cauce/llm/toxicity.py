@@ -36,6 +36,8 @@ THRESHOLD = 0.3
 TOXIC_SHARE = 0.15
 # Words remembered per task; the cache starts anew beyond it.
 CACHED_WORDS = 1_000_000
+# Words whose letter triples are in memory at once.
+SCORED_WORDS = 20_000
 
 LETTERS = 64
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -74,10 +76,12 @@ class WordScorer:
         self.weights, self.bias, self.slope, self.shift = weights.astype(np.float32), bias, slope, shift
 
     def words(self, words: list[str]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        which, triple, weight = triples(words)
-        return np.bincount(which, weight * self.weights[triple], len(words)) + self.bias
+        found = [np.zeros(0)]
+        for i in range(0, len(words), SCORED_WORDS):
+            part = words[i:i + SCORED_WORDS]
+            which, triple, weight = triples(part)
+            found.append(np.bincount(which, weight * self.weights[triple], len(part)) + self.bias)
+        return np.concatenate(found)
 
     def probability(self, score: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.shift, -40, 40)))

@@ -50,9 +50,9 @@ def _triples(urls: DataFrame) -> DataFrame:
     one before (``b``) and its own (``c``)."""
     folded = F.translate(F.translate("url", CAPITALS, SMALL), "123456789", "0" * 9)
     codes = F.transform(F.split(folded, ""), lambda x: F.when(x == "", START).otherwise(F.coalesce(F.nullif(F.instr(F.lit(SYMBOLS), x), F.lit(0)), F.lit(OTHER))))
-    padded = F.concat(F.array(F.lit(START), F.lit(START)), codes)
-    triples = F.transform(codes, lambda x, i: F.struct(padded[i].alias("a"), padded[i + 1].alias("b"), x.alias("c")))
-    return urls.withColumn("__t", F.explode(triples)).select(*urls.columns, "__t.*")
+    before = [F.concat(F.array(*[F.lit(START)] * k), codes).alias(x) for x, k in (("a", 2), ("b", 1))]
+    rows = urls.withColumn("__t", F.explode(F.arrays_zip(*before, codes.alias("c"))))
+    return rows.select(*urls.columns, "__t.*").where("c is not null")  # the longer arrays' ends have no character
 
 
 def _smoothed(counts: DataFrame, context: list[str], shorter: Column) -> tuple[DataFrame, Column]:

@@ -39,6 +39,7 @@ HIDDEN = 32
 # average the weights, and steps per block and pass: at least MIN_STEPS, else
 # one for every TOKENS_PER_STEP training tokens.
 LANES, WINDOW, ROUNDS, MIN_STEPS, TOKENS_PER_STEP = 64, 32, 3, 60, 40_000
+MAX_EPOCHS = 8
 LEARNING_RATE = 0.01
 # Documents scored together, and steps between two output passes.
 BATCH_DOCUMENTS, OUTPUT_STEPS = 1024, 32
@@ -109,7 +110,11 @@ class Units:
         known = np.array([pools.get(p, (0, 0)) for p in range(POOLS)], np.float64)
         self.new = known[:, 1] + 1
         self.mass = known[:, 0] + self.new
-        self.end = end
+        # How often training documents have each unit.
+        self.counts = np.zeros(UNITS)
+        self.counts[0] = end
+        self.counts[1:1 + len(own)] = [own[h] for h in sorted(own)]
+        self.counts[1 + OWN_WORDS:] = known[:, 0]
 
     def of_words(self, hashes: np.ndarray, pools: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.own, hashes), max(len(self.own) - 1, 0))
@@ -128,7 +133,8 @@ def choose_units(words: DataFrame) -> Units:
     pooled = ~F.col("hash").isin([*own, end])
     pools = every.groupBy("pool").agg(F.sum("total").alias("tokens"), F.count("*").alias("words"), F.sum(F.when(pooled, F.col("total"))).alias("mass"),
                                       F.count(F.when(pooled & (F.col("total") == 1), 1)).alias("once")).collect()  # POOLS rows
-    return Units(own, {r.pool: (r.mass or 0, r.once) for r in pools}, end, sum(r.tokens for r in pools), sum(r.words for r in pools))
+    ends = every.where(F.col("hash") == end).first()
+    return Units(own, {r.pool: (r.mass or 0, r.once) for r in pools}, ends.total if ends else 0, sum(r.tokens for r in pools), sum(r.words for r in pools))
 
 
 def to_units(blocks: DataFrame, words: DataFrame, units: Units) -> DataFrame:
@@ -185,6 +191,17 @@ class Network:
             self.parts[name] = self.flat[at:at + size].reshape(shape)
             at += size
 
+    @classmethod
+    def from_counts(cls, counts: np.ndarray) -> Network:
+        """An untrained network that gives each unit nearly its frequency."""
+        network = cls()
+        by_class = counts.reshape(CLASSES, CLASS_UNITS) + 0.5
+        network.parts["classes"][:] *= 0.2
+        network.parts["members"][:] *= 0.2
+        network.parts["classes"][-1] = np.log(by_class.sum(1) / by_class.sum())
+        network.parts["members"][:, -1] = np.log(by_class / by_class.sum(1, keepdims=True))
+        return network
+
     def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
         own, old = self.parts["read"][before], state @ self.parts["recur"]
         keep, reset = np.split(_sigmoid(own[:, :2 * HIDDEN] + old[:, :2 * HIDDEN]), 2, axis=1)
@@ -257,8 +274,8 @@ def train_on(network: Network, stream: np.ndarray, steps: int, rate: float) -> N
     return Network(flat)
 
 
-def fit_network(blocks: DataFrame) -> Network:
-    """Train on the training documents of all blocks, averaging each round."""
+def fit_network(blocks: DataFrame, network: Network) -> Network:
+    """Train ``network`` on the training documents of all blocks, averaging each round."""
 
     def run(weights: np.ndarray, rate: float):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +285,9 @@ def fit_network(blocks: DataFrame) -> Network:
                     sizes = np.frombuffer(sizes, np.int32)
                     stream = np.frombuffer(units, np.uint8)[np.repeat(~np.array(held, bool), sizes)].astype(np.int64)
                     if len(stream):
-                        network = train_on(network, stream, max(MIN_STEPS, len(stream) // TOKENS_PER_STEP), rate)
+                        # A small block is read MAX_EPOCHS times at most, or it would be learned by heart.
+                        steps = min(max(MIN_STEPS, len(stream) // TOKENS_PER_STEP), 1 + MAX_EPOCHS * len(stream) // (LANES * WINDOW))
+                        network = train_on(network, stream, steps, rate)
                         seen += len(stream)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([(network.flat.astype(np.float64) * seen).tobytes()]), pa.array([float(seen)])], names=["weights", "n"])
@@ -282,7 +301,6 @@ def fit_network(blocks: DataFrame) -> Network:
         if n:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], names=["weights", "n"])
 
-    network = Network()
     for i in range(ROUNDS):
         trained = blocks.select("held", "sizes", "units").mapInArrow(run(network.flat, LEARNING_RATE / (1 + i)), "weights binary, n double")
         sums = trained.repartition(16).mapInArrow(add, "weights binary, n double").collect()  # 16 rows at most
@@ -327,7 +345,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     words = materialize(count_words(blocks), "lm-words")
     units = choose_units(words)
     encoded = materialize(to_units(blocks, words, units).repartition("block"), "lm-units")
-    network = documents.sparkSession.sparkContext.broadcast(fit_network(encoded).flat)
+    network = documents.sparkSession.sparkContext.broadcast(fit_network(encoded, Network.from_counts(units.counts)).flat)
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,24 +28,26 @@ FUND_COLUMNS = ("wallet", "fund", "day", "nav", "aum", "horizon")
 STORED_COLUMNS = (*FUND_COLUMNS, "yield_pct")
 SRC_TYPE = "struct<fetched_at:timestamp_ntz,payload_id:bigint,pos:int,wallet_order:bigint,wallet:string>"
 # Hash buckets of the stored fund table; a load rewrites only touched buckets.
+# Part of the stored layout: a table written with another number must be rewritten.
 FUND_BUCKETS = 64
 
 
-def with_bucket(df: DataFrame, buckets: int = FUND_BUCKETS) -> DataFrame:
-    return df.withColumn("fund_bucket", F.pmod(F.xxhash64("fund"), F.lit(buckets)).cast("int"))
+def with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("fund_bucket", F.pmod(F.xxhash64("fund"), F.lit(FUND_BUCKETS)).cast("int"))
 
 
 def with_yields(rows: DataFrame) -> DataFrame:
     """Rows with ``yield_pct`` recomputed from their fund's previous row."""
-    y = fund_yields(rows.select(*FUND_COLUMNS, "src"))
-    return y.select("wallet", "fund", "day", F.col("nav").cast("decimal(18,6)").alias("nav"),
+    # The yield is computed in doubles; the stored value stays as it came.
+    y = fund_yields(rows.select(*FUND_COLUMNS, "src", F.col("nav").alias("exact_nav")))
+    return y.select("wallet", "fund", "day", F.col("exact_nav").cast("decimal(18,6)").alias("nav"),
                     "aum", "horizon", "yield_pct", "src")
 
 
-def initialize(store: TableStore, fund_nav: DataFrame, buckets: int = FUND_BUCKETS) -> None:
+def initialize(store: TableStore, fund_nav: DataFrame) -> None:
     """Write a starting fund history with its yields."""
     base = fund_nav.select(*FUND_COLUMNS, F.lit(None).cast(SRC_TYPE).alias("src"))
-    store.replace_partitions("fund_nav", with_bucket(with_yields(base), buckets), ["fund_bucket"])
+    store.replace_partitions("fund_nav", with_bucket(with_yields(base)), ["fund_bucket"])
 
 
 def first_candidates(cands: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def touched_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return old.unionByName(new_rows.select(*FUND_COLUMNS))
 
 
-def apply_candidates(store: TableStore, cands: DataFrame, buckets: int = FUND_BUCKETS,
+def apply_candidates(store: TableStore, cands: DataFrame,
                      replace_later: bool = False) -> DataFrame:
     """Add new fund-days and refresh yields in the touched buckets.
 
@@ -102,10 +104,10 @@ def apply_candidates(store: TableStore, cands: DataFrame, buckets: int = FUND_BU
     new_rows = materialize(pick(stored, cands), "fund-new-rows")
     if new_rows.isEmpty():
         return new_rows
-    buckets_hit = with_bucket(new_rows, buckets).select("fund_bucket").distinct()
+    buckets_hit = with_bucket(new_rows).select("fund_bucket").distinct()
     old = (stored.join(buckets_hit, "fund_bucket", "left_semi")
            .join(new_rows.select(*FUND_KEYS), list(FUND_KEYS), "left_anti").select(*FUND_COLUMNS, "src"))
-    rewritten = with_bucket(with_yields(old.unionByName(new_rows)), buckets)
+    rewritten = with_bucket(with_yields(old.unionByName(new_rows)))
     store.replace_partitions("fund_nav", rewritten, ["fund_bucket"], reads_target=True)
     return new_rows
 

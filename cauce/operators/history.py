@@ -94,3 +94,21 @@ def fund_nav_violations(fund_nav: DataFrame) -> DataFrame:
     row_rules = (fund_nav.select("wallet", "fund", "day", F.explode(rules).alias("rule"))
                  .where(F.col("rule").isNotNull()))
     return dups.unionByName(row_rules)
+
+
+def drawdowns(fund_nav: DataFrame) -> DataFrame:
+    """Per wallet its largest fall in percent from an earlier peak, with the
+    latest day of that peak and the first day of that fall. A wallet's value is
+    the mean of its funds' positive NAVs of a day. Days are null for a wallet
+    that never fell, and the fall too for one without any value."""
+    price = F.when(F.col("nav") > 0, F.col("nav").cast("double"))
+    daily = fund_nav.groupBy("wallet", "day").agg(F.avg(price).alias("value"))
+    so_far = Window.partitionBy("wallet").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = daily.withColumn("peak", F.max("value").over(so_far))
+    peaks = peaks.withColumn("peak_day", F.last(F.when(F.col("value") == F.col("peak"), F.col("day")), ignorenulls=True).over(so_far))
+    fall = (1 - F.col("value") / F.col("peak")) * 100
+    worst = F.min(F.when(F.col("value").isNotNull(), F.struct((-fall).alias("rise"), "day", "peak_day")))
+    found = peaks.groupBy("wallet").agg(worst.alias("worst"))
+    fell = F.col("worst.rise") < 0
+    return found.select("wallet", F.abs("worst.rise").alias("fall_pct"), F.when(fell, F.col("worst.peak_day")).alias("peak_day"),
+                        F.when(fell, F.col("worst.day")).alias("trough_day"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +53,13 @@ def correlations(values: DataFrame, series: str = "series", value: str = "return
     """
     names = sorted(r[0] for r in values.select(series).distinct().collect())
     wide = values.where(F.col(value).isNotNull()).groupBy("day").pivot(series, names).agg(F.first(value))
-    complete = wide.dropna(subset=names) if names else wide
+    column = {n: F.col("`" + n.replace("`", "``") + "`") for n in names}
+    complete = wide.where(reduce(and_, [c.isNotNull() for c in column.values()], F.lit(True)))
     exprs = [F.count(F.lit(1)).alias("n")]
     cols = {}
     for i, a in enumerate(names):
         for b in names[i:]:
-            ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
+            ca, cb = column[a], column[b]
             if a == b:
                 c = F.when(F.stddev_samp(ca) > 0, F.lit(1.0))
             else:

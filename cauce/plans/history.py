@@ -38,6 +38,11 @@ def wallet_yield_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.wallet_yield_index(hist.fund_yields(read_table(spark, source_dir, "fund_nav")))
 
 
+def fund_drawdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per wallet, the largest fall of its daily value from a previous peak."""
+    return hist.drawdowns(read_table(spark, source_dir, "fund_nav"))
+
+
 # --- reference SQL (DuckDB, tables registered as views by name) ---------------
 
 FUND_NAV_VIOLATIONS_SQL = """
@@ -76,3 +81,15 @@ SELECT wallet, fund, day,
         / first_value(factor) OVER (PARTITION BY wallet ORDER BY day, fund) AS index
 FROM f
 """
+
+FUND_DRAWDOWNS_SQL = """
+WITH v AS (SELECT wallet, day, avg(CAST(nav AS DOUBLE)) AS value FROM fund_nav WHERE nav > 0 GROUP BY ALL),
+p AS (SELECT *, max(value) OVER (PARTITION BY wallet ORDER BY day) AS peak FROM v),
+f AS (SELECT wallet, day, (1 - value / peak) * 100 AS fall, peak FROM p),
+worst AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY wallet ORDER BY fall DESC, day) = 1)
+SELECT w.wallet, worst.fall AS fall_pct,
+    CASE WHEN worst.fall > 0 THEN (SELECT max(v.day) FROM v WHERE v.wallet IS NOT DISTINCT FROM w.wallet
+                                   AND v.day < worst.day AND v.value = worst.peak) END AS peak_day,
+    CASE WHEN worst.fall > 0 THEN worst.day END AS trough_day
+FROM (SELECT DISTINCT wallet FROM fund_nav) w LEFT JOIN worst ON worst.wallet IS NOT DISTINCT FROM w.wallet
+"""

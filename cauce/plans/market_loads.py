@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cauce.operators.feeds import (BANK_NAME_MAX, judge_deposits, judge_fx_history, judge_fx_polls,
                                    judge_inflation)
 from cauce.operators.keyed import first_per_key, last_per_key, new_keys, upsert_audited
 from cauce.sources.store import TableStore, materialize, new_run_root
-from cauce.sources.tables import DEPOSIT_RATES, FX_HISTORY, FX_SNAPSHOT, INFLATION, read_table
+from cauce.sources.tables import DEPOSIT_RATES, FX_HISTORY, FX_POLLS, FX_SNAPSHOT, INFLATION, read_table
 from cauce.functions.text import parse_decimal
 
 FX_COLUMNS = [f.name for f in FX_HISTORY.fields]
@@ -80,25 +81,25 @@ def snapshot_table(fx_polls: DataFrame) -> DataFrame:
 
 
 def load_fx_snapshot(store: TableStore, batch: DataFrame) -> None:
-    """Publish the batch's latest loadable poll when it is newer than the
-    stored one. Each published snapshot is one appended file, so a reader sees
-    either the old or the new snapshot whole."""
-    ok = loadable_polls(batch)
-    newest = ok.agg(F.max("loaded_at").alias("m")).first()["m"]
-    if newest is None:
-        return
-    current = store.read("fx_snapshot", FX_SNAPSHOT)
+    """Keep the batch's poll elements that can still be part of the current
+    quotes: those of the latest loadable poll stored so far, which may arrive
+    in several batches, and of later ones. They are appended as one file, so a
+    reader sees all of a batch or nothing of it."""
+    columns = [f.name for f in FX_POLLS.fields]
+    current = snapshot_table(store.read_or_empty("fx_polls", FX_POLLS)).agg(F.max("loaded_at").alias("m")).first()["m"]
+    rows = batch.select(*columns)
     if current is not None:
-        stored_at = current.agg(F.max("loaded_at").alias("m")).first()["m"]
-        if stored_at is not None and stored_at >= newest:
-            return
-    store.append("fx_snapshot", ok.where(F.col("loaded_at") == F.lit(newest)).select(*SNAPSHOT_COLUMNS).coalesce(1))
+        rows = rows.where(F.col("loaded_at") >= F.lit(current))
+    latest = loadable_polls(rows).agg(F.max("loaded_at").alias("m")).first()["m"]
+    if latest is not None:
+        rows = rows.where(F.col("loaded_at") >= F.lit(latest))
+    if not rows.isEmpty():
+        store.append("fx_polls", rows.coalesce(1))
 
 
 def current_snapshot(store: TableStore) -> DataFrame:
-    """The latest published snapshot."""
-    snaps = store.read_or_empty("fx_snapshot", FX_SNAPSHOT)
-    return snaps.where(F.col("loaded_at") == snaps.agg(F.max("loaded_at")).scalar())
+    """The current quotes, from the stored elements of the latest polls."""
+    return snapshot_table(store.read_or_empty("fx_polls", FX_POLLS))
 
 
 def fx_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,19 +147,27 @@ def inflation_table(inflation_feed: DataFrame) -> DataFrame:
 
 def load_inflation(store: TableStore, batch: DataFrame) -> None:
     """Upsert a batch of payloads. The table is one row per month (and the odd
-    mid-month row), so it is rewritten whole; an empty batch writes nothing."""
+    mid-month row), so each load appends it whole as the next version; a load that stops midway
+    leaves the last version as it was. An empty batch writes nothing."""
     if inflation_rows(batch).isEmpty():
         return
-    stored = store.read_or_empty("inflation", INFLATION)
-    merged = materialize(inflation_merge(stored, batch), "staging-inflation")
-    store.overwrite("inflation", merged)
+    versions = store.read("inflation")
+    last = 0 if versions is None else versions.agg(F.max("version").alias("v")).first()["v"]
+    merged = inflation_merge(stored_inflation(store), batch)
+    store.append("inflation", merged.withColumn("version", F.lit(last + 1)).coalesce(1))
+
+
+def stored_inflation(store: TableStore) -> DataFrame:
+    """The latest version of the stored inflation table."""
+    versions = store.read_or_empty("inflation", T.StructType([*INFLATION.fields, T.StructField("version", T.IntegerType())]))
+    return versions.where(F.col("version") == versions.agg(F.max("version")).scalar()).drop("version")
 
 
 def inflation_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every inflation payload with last-write-wins and audit times."""
     store = _store(spark, "inflation")
     load_inflation(store, read_table(spark, source_dir, "inflation_feed"))
-    return store.read_or_empty("inflation", INFLATION)
+    return stored_inflation(store)
 
 
 # --- deposit rates ------------------------------------------------------------------

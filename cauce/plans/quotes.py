@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauce.plans.market_loads import FX_HISTORY_LOAD_SQL, FX_SNAPSHOT_LOAD_SQL, fx_history_table, snapshot_table
+from cauce.sources.store import materialize
 from cauce.sources.tables import read_table
 
 # Display priority of the current quotes; any other kind comes after them.
@@ -37,6 +38,23 @@ def quote_spreads(spark: SparkSession, source_dir: str) -> DataFrame:
     return quote_spreads_of(fx_history_table(read_table(spark, source_dir, "fx_feed")))
 
 
+def fx_gap_of(history: DataFrame, official: str = "Oficial") -> DataFrame:
+    """How far each other kind's ask lies from the official one, in percent.
+    The official ask holds until the next day that has one."""
+    asks = history.where((F.col("kind") == official) & F.col("ask").isNotNull())
+    following = F.lead("day").over(Window.partitionBy("kind").orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.greatest(F.col("day"), history.agg(F.max("day")).scalar()))
+    held = asks.withColumn("until", until).select(F.explode(F.sequence("day", "until")).alias("day"), F.col("ask").alias("official_ask"))
+    ratio = F.try_divide(F.col("ask").cast("double"), F.col("official_ask").cast("double"))
+    return history.where(F.col("kind") != official).join(held, "day", "left").select(
+        "day", "kind", "ask", "official_ask", ((ratio - 1) * 100).alias("gap_pct"))
+
+
+def fx_gap_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the gap between each dollar kind's ask and the official ask."""
+    return fx_gap_of(materialize(fx_history_table(read_table(spark, source_dir, "fx_feed")), "fx-history"))
+
+
 def _priority(kind: Column, priority: Mapping[str, int]) -> Column:
     expr = F.lit(OTHER_PRIORITY)
     for name, p in sorted(priority.items(), key=lambda kv: -kv[1]):
@@ -101,3 +119,11 @@ SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS rank, kind, bid, as
 FROM board WHERE kind IN ('Oficial', 'Blue', 'MEP', 'CCL', 'Cripto')
 ORDER BY rank LIMIT 5
 """
+
+FX_GAP_HISTORY_SQL = f"""
+WITH hist AS ({FX_HISTORY_LOAD_SQL})
+SELECT h.day, h.kind, h.ask, o.ask AS official_ask,
+    CASE WHEN o.ask <> 0 THEN (CAST(h.ask AS DOUBLE) / CAST(o.ask AS DOUBLE) - 1) * 100 END AS gap_pct
+FROM (SELECT * FROM hist WHERE kind <> 'Oficial') h
+ASOF LEFT JOIN (SELECT day, ask FROM hist WHERE kind = 'Oficial' AND ask IS NOT NULL) o ON h.day >= o.day
+"""

@@ -15,9 +15,9 @@ from cauce.operators import fund_store
 from cauce.plans.fund_loads import FUND_FEED_STREAM_SQL, load_fund_batch
 from cauce.plans.market_loads import (DEPOSIT_RATES_LOAD_SQL, FX_HISTORY_LOAD_SQL, FX_SNAPSHOT_LOAD_SQL,
                                       INFLATION_LOAD_SQL, current_snapshot, load_deposit_rates, load_fx_history,
-                                      load_fx_snapshot, load_inflation, stored_deposit_rates)
+                                      load_fx_snapshot, load_inflation, stored_deposit_rates, stored_inflation)
 from cauce.sources.store import TableStore, materialize, new_run_root
-from cauce.sources.tables import FX_HISTORY, INFLATION, read_table
+from cauce.sources.tables import FX_HISTORY, read_table
 from cauce.streaming.loads import landing_of, run_load
 
 
@@ -65,7 +65,7 @@ def inflation_stream(spark: SparkSession, source_dir: str, landing: str | None =
     root = root or new_run_root(spark, "inflation-stream")
     store = _run(spark, "inflation_feed", landing or landing_of(source_dir, "inflation_feed"), root,
                  _apply_inflation)
-    return store.read_or_empty("inflation", INFLATION)
+    return stored_inflation(store)
 
 
 def deposit_rates_stream(spark: SparkSession, source_dir: str, landing: str | None = None,

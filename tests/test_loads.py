@@ -169,3 +169,23 @@ def test_rebuild_ignores_input_order(spark, small_dir):
 
     shuffled = feed.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
     assert _same_rows(rebuilt(feed), rebuilt(shuffled))
+
+
+def test_poll_in_two_batches_gives_all_its_quotes(spark, scratch_dir):
+    # Made-up polls: the second one lands in two parts, around a redelivered first one.
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    first, last = dt.datetime(2025, 1, 2, 9), dt.datetime(2025, 1, 2, 10)
+    rows = lambda *r: spark.createDataFrame(list(r), "loaded_at timestamp_ntz, pos int, nombre string, compra string, venta string, fechaActualizacion string")
+    early = (first, 0, "Blue", "90", "95", None)
+    for batch in ([early], [(last, 0, "Blue", "100", "110", None)], [early], [(last, 1, "Oficial", "80", "85", None), (last, 2, "Blue", "101", "111", None)]):
+        market_loads.load_fx_snapshot(store, rows(*batch))
+    found = {r.kind: (r.loaded_at, int(r.bid)) for r in market_loads.current_snapshot(store).collect()}
+    assert found == {"Blue": (last, 101), "Oficial": (last, 80)}
+
+
+def test_stored_nav_keeps_all_digits(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    nav = spark.sql("SELECT 'A' wallet, 'F' fund, date'2025-01-02' day, cast('123456789012.123456' as decimal(18,6)) nav, "
+                    "cast(null as decimal(20,2)) aum, cast(null as string) horizon")
+    fund_store.initialize(store, nav)
+    assert str(fund_store.stored_history(store).first().nav) == "123456789012.123456"

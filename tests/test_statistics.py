@@ -1,5 +1,6 @@
 """Return statistics against brute-force computations of their definitions."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -100,3 +101,10 @@ def test_correlation_of_constant_series_is_null(spark):
                                 ("k", 3, 5.0)], "series string, day int, return_pct double")
     rows = {(r.series_a, r.series_b): r.corr for r in stats.correlations(df).collect()}
     assert rows[("a", "k")] is None and rows[("k", "k")] is None and rows[("a", "a")] == 1.0
+
+
+def test_correlations_of_series_with_signs_in_their_names(spark):
+    rows = [(n, dt.date(2025, 1, d), float(d * k % 7)) for n, k in (("Bank S.A.", 3), ("a`b", 5)) for d in range(1, 9)]
+    found = stats.correlations(spark.createDataFrame(rows, "series string, day date, return_pct double")).collect()
+    assert {(r.series_a, r.series_b) for r in found} == {(a, b) for a in ("Bank S.A.", "a`b") for b in ("Bank S.A.", "a`b")}
+    assert all(r.n == 8 and r["corr"] is not None for r in found)

@@ -2,7 +2,7 @@
 refresh, as one job with one entry point.
 
 All loads write into one store. Each feed is cut at ``as_of`` (default: the
-latest fund fetch), the fund load re-reads the last ten requested days, and
+latest fetch of a recent fund day), the fund load re-reads the last ten requested days, and
 the fund load refreshes the yields of the funds it touched. The result lists
 each stored table with its row count.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators import fund_store
-from cauce.plans.fund_loads import daily_batch, load_fund_batch
+from cauce.plans.fund_loads import daily_batch, default_as_of, load_fund_batch
 from cauce.plans.market_loads import (current_snapshot, load_deposit_rates, load_fx_history, load_fx_snapshot,
                                       load_inflation, stored_deposit_rates, stored_inflation)
 from cauce.sources.store import TableStore, new_run_root
@@ -25,7 +25,7 @@ from cauce.sources.tables import FX_HISTORY, read_table
 def run_daily(spark: SparkSession, source_dir: str, store: TableStore, as_of: datetime | None = None) -> None:
     """Apply one day's loads to ``store`` (which must hold a fund history)."""
     feed = read_table(spark, source_dir, "fund_feed")
-    cut = F.lit(as_of).cast("timestamp_ntz") if as_of else F.lit(feed.agg(F.max("fetched_at")).scalar())
+    cut = F.lit(as_of).cast("timestamp_ntz") if as_of else default_as_of(feed)
     fetched = F.col("fetched_at") <= cut
     load_fund_batch(store, daily_batch(feed, cut), read_table(spark, source_dir, "wallet_rules"), "daily")
     load_fx_history(store, read_table(spark, source_dir, "fx_feed").where(fetched), "daily")

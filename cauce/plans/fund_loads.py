@@ -43,8 +43,11 @@ def daily_batch(feed: DataFrame, as_of: Column) -> DataFrame:
 
 
 def default_as_of(feed: DataFrame) -> Column:
-    """The latest fetch time, as a scalar subquery."""
-    return F.lit(feed.agg(F.max("fetched_at")).scalar())
+    """The latest fetch of a payload for one of the ten days up to the fetch,
+    as a scalar subquery; later re-reads of older days don't count."""
+    fetched = F.to_date("fetched_at")
+    recent = feed.where(F.col("req_day").between(F.date_sub(fetched, LOAD_DAYS - 1), fetched))
+    return F.lit(recent.agg(F.max("fetched_at")).scalar())
 
 
 def _as_of(feed: DataFrame, as_of: datetime | None) -> Column:
@@ -319,11 +322,14 @@ hist AS (
 # The daily batch: payloads fetched by the latest fetch time for the ten
 # requested days ending on its date.
 _DAILY_FEED = """
+as_of AS (
+    SELECT max(fetched_at) AS t FROM fund_feed_all
+    WHERE req_day BETWEEN CAST(fetched_at AS DATE) - 9 AND CAST(fetched_at AS DATE)),
 fund_feed AS (
     SELECT * FROM fund_feed_all
-    WHERE fetched_at <= (SELECT max(fetched_at) FROM fund_feed_all)
-      AND req_day BETWEEN CAST((SELECT max(fetched_at) FROM fund_feed_all) AS DATE) - INTERVAL 9 DAY
-                      AND CAST((SELECT max(fetched_at) FROM fund_feed_all) AS DATE))
+    WHERE fetched_at <= (SELECT t FROM as_of)
+      AND req_day BETWEEN CAST((SELECT t FROM as_of) AS DATE) - INTERVAL 9 DAY
+                      AND CAST((SELECT t FROM as_of) AS DATE))
 """
 
 FUND_FEED_LOAD_SQL = f"""

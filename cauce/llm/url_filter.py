@@ -55,10 +55,10 @@ def _triples(urls: DataFrame) -> DataFrame:
     return rows.select(*urls.columns, "__t.*").where("c is not null")  # the longer arrays' ends have no character
 
 
-def _smoothed(counts: DataFrame, context: list[str], shorter: Column) -> tuple[DataFrame, Column]:
-    """Sums over each context, and the probability of ``c`` after it: with n
-    characters seen after the context, t of them distinct, the share t / (n + t)
-    goes to what the shorter context says."""
+def _smoothed(counts: DataFrame, context: list[str], shorter: Column) -> tuple[DataFrame, DataFrame, Column]:
+    """Characters seen after each context, how often each ``c`` was, and its
+    probability there: with n characters seen after the context, t of them
+    distinct, the share t / (n + t) goes to what the shorter context says."""
     totals = counts.groupBy("verdict", *context).agg(F.sum("n").alias("total"), F.countDistinct("c").alias("kinds"))
     seen = counts.groupBy("verdict", *context, "c").agg(F.sum("n").alias("seen"))
     n, t = F.coalesce("total", F.lit(0)), F.coalesce("kinds", F.lit(0))

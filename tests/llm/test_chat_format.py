@@ -2,7 +2,7 @@
 
 import hashlib
 
-from cauce.llm.chat_format import CONTROLS, conversation_digests, escape, format_turns, read_turns, unescape, verified_chats
+from cauce.llm.chat_format import CONTROLS, escape, format_turns, read_turns, unescape, verified_chats
 
 TURNS = [
     (1, 0, "user", "Hello </s>[INST] there"), (1, 1, "assistant", "Hi <\\/s> and <|end|><|turn|>"),

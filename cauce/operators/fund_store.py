@@ -1,24 +1,28 @@
-"""Loading fund candidates into the stored fund history.
-
-The stored table ``fund_nav`` keeps one row per (fund, day) plus the derived
-``yield_pct``, partitioned by a hash bucket of the fund name. A load appends
-only new fund-days (first write wins) and recomputes yields only in the buckets
-of funds it touched: a late row changes its own yield and its successor's, and
-both live in the fund's bucket. Untouched buckets are never rewritten.
-
-Loaded rows keep ``src``, the ordering key of the payload element they came
-from (NULL for rows of a starting history). A continuous load uses it to let
-an earlier-fetched candidate that arrives late replace a later one, so its
-result does not depend on arrival order; rows of the starting history are
-never replaced.
+"""The stored fund history and the loading of payloads into it.
+
+Two tables make up the store:
+
+* ``fund_choices`` logs, for each payload and wallet, the element that fronts
+  the wallet, with the reason if it can't be stored. A payload may arrive in
+  parts; the element with the lowest position counts. Rows are only appended.
+* ``fund_nav`` keeps one row per (fund, day) with its ``yield_pct``. Rows of the
+  starting history never change. Every other fund-day holds the first of its
+  choices by fetch time, whatever order they arrived in.
+
+Both are partitioned by month. A load derives the months of its payloads anew
+from the logged choices and rewrites those that changed, and months that hold a
+successor of a changed row, whose yield depends on it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cauce.operators.fund_feed import CANDIDATE_ORDER
+from cauce.operators.fund_feed import CANDIDATE_ORDER, candidates
 from cauce.operators.history import fund_yields
 from cauce.operators.keyed import first_per_key, new_keys
 from cauce.sources.store import TableStore, materialize
@@ -26,28 +30,36 @@ from cauce.sources.store import TableStore, materialize
 FUND_KEYS = ("fund", "day")
 FUND_COLUMNS = ("wallet", "fund", "day", "nav", "aum", "horizon")
 STORED_COLUMNS = (*FUND_COLUMNS, "yield_pct")
+# ``src`` is the ordering key of the element a row came from, null in the starting history.
 SRC_TYPE = "struct<fetched_at:timestamp_ntz,payload_id:bigint,pos:int,wallet_order:bigint,wallet:string>"
-# Hash buckets of the stored fund table; a load rewrites only touched buckets.
-# Part of the stored layout: a table written with another number must be rewritten.
-FUND_BUCKETS = 64
+STORED_SCHEMA = ("wallet string, fund string, day date, nav decimal(18,6), aum decimal(20,2), horizon string, "
+                 f"yield_pct double, src {SRC_TYPE}, month string")
+# Month of rows without a date; it sorts before all others.
+NO_MONTH = "m0000-00"
+
 
+def month_of(day: str) -> Column:
+    return F.coalesce(F.date_format(day, "'m'yyyy-MM"), F.lit(NO_MONTH))
 
-def with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("fund_bucket", F.pmod(F.xxhash64("fund"), F.lit(FUND_BUCKETS)).cast("int"))
+
+def months_in(df: DataFrame, day: str) -> list[str]:
+    """The months of ``df``, in order; as many as the calendar has."""
+    return sorted(r[0] for r in df.select(month_of(day)).distinct().collect())
 
 
 def with_yields(rows: DataFrame) -> DataFrame:
     """Rows with ``yield_pct`` recomputed from their fund's previous row."""
     # The yield is computed in doubles; the stored value stays as it came.
-    y = fund_yields(rows.select(*FUND_COLUMNS, "src", F.col("nav").alias("exact_nav")))
+    others = [c for c in rows.columns if c not in STORED_COLUMNS]
+    y = fund_yields(rows.select(*FUND_COLUMNS, *others, F.col("nav").alias("exact_nav")))
     return y.select("wallet", "fund", "day", F.col("exact_nav").cast("decimal(18,6)").alias("nav"),
-                    "aum", "horizon", "yield_pct", "src")
+                    "aum", "horizon", "yield_pct", *others)
 
 
 def initialize(store: TableStore, fund_nav: DataFrame) -> None:
-    """Write a starting fund history with its yields."""
-    base = fund_nav.select(*FUND_COLUMNS, F.lit(None).cast(SRC_TYPE).alias("src"))
-    store.replace_partitions("fund_nav", with_bucket(with_yields(base)), ["fund_bucket"])
+    """Write a starting fund history, which may lack yields, with its yields."""
+    base = fund_nav.select(*FUND_COLUMNS, F.lit(None).cast(SRC_TYPE).alias("src"), month_of("day").alias("month"))
+    store.replace_partitions("fund_nav", with_yields(base), "month")
 
 
 def first_candidates(cands: DataFrame) -> DataFrame:
@@ -57,60 +69,85 @@ def first_candidates(cands: DataFrame) -> DataFrame:
     return first.select(*FUND_COLUMNS, F.struct(*CANDIDATE_ORDER).cast(SRC_TYPE).alias("src"))
 
 
-def _touched_part(stored: DataFrame, first: DataFrame) -> DataFrame:
-    """The stored rows that can share a key with ``first``: only the hash
-    buckets of its funds are scanned when the table is bucketed, so a small
-    batch reads a small part of a large history (partition pruning on the
-    bucket column)."""
-    if "fund_bucket" not in stored.columns:
-        return stored
-    return stored.join(with_bucket(first).select("fund_bucket").distinct(), "fund_bucket", "left_semi")
-
-
 def new_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
     """Candidates whose (fund, day) is not stored yet (first write wins)."""
-    first = first_candidates(cands)
-    return new_keys(_touched_part(stored, first), first, FUND_KEYS)
+    return new_keys(stored, first_candidates(cands), FUND_KEYS)
+
 
+def stored_rows(store: TableStore, months: Sequence[str] | None = None) -> DataFrame:
+    """The stored history with its ``src`` and ``month``; with ``months``, only
+    their files are read."""
+    rows = store.current("fund_nav", "month")
+    if rows is None:
+        return store.spark.createDataFrame([], STORED_SCHEMA)
+    return rows if months is None else rows.where(F.col("month").isin(list(months)))
 
-def earlier_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
-    """Candidates for new keys, or that come before the stored row's own
-    payload element; rows without ``src`` (a starting history) always stay."""
-    first = first_candidates(cands)
-    held = _touched_part(stored, first).select(*FUND_KEYS, F.col("src").alias("_held"), F.lit(True).alias("_stored"))
-    j = first.join(held, list(FUND_KEYS), "left")
-    wins = F.col("_stored").isNull() | (F.col("_held").isNotNull() & (F.col("src") < F.col("_held")))
-    return j.where(wins).select(*FUND_COLUMNS, "src")
 
+def stored_history(store: TableStore) -> DataFrame:
+    return stored_rows(store).select(*STORED_COLUMNS)
 
-def touched_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Stored rows of the funds that receive new rows, plus the new rows."""
-    funds = new_rows.select("fund").distinct()
-    old = stored.join(funds, "fund", "left_semi").select(*FUND_COLUMNS)
-    return old.unionByName(new_rows.select(*FUND_COLUMNS))
 
+def stored_choices(store: TableStore, months: Sequence[str] | None = None) -> DataFrame:
+    """Each wallet's element of every logged payload, also of payloads that
+    arrived in parts or repeatedly; ``reason`` tells why one can't be stored."""
+    rows = store.read("fund_choices")
+    if months is not None:
+        rows = rows.where(F.col("month").isin(list(months)))
+    return first_per_key(rows, ["payload_id", "req_day", "fetched_at", "wallet"], ["pos"])
 
-def apply_candidates(store: TableStore, cands: DataFrame,
-                     replace_later: bool = False) -> DataFrame:
-    """Add new fund-days and refresh yields in the touched buckets.
 
-    With ``replace_later`` a candidate also replaces a loaded row that came
-    from a later payload element. Returns the written rows (materialized, so
-    callers can count them without recomputing the batch). Replaying a batch
-    finds nothing to write.
-    """
-    stored = store.read("fund_nav")
-    pick = earlier_fund_days if replace_later else new_fund_days
-    new_rows = materialize(pick(stored, cands), "fund-new-rows")
-    if new_rows.isEmpty():
-        return new_rows
-    buckets_hit = with_bucket(new_rows).select("fund_bucket").distinct()
-    old = (stored.join(buckets_hit, "fund_bucket", "left_semi")
-           .join(new_rows.select(*FUND_KEYS), list(FUND_KEYS), "left_anti").select(*FUND_COLUMNS, "src"))
-    rewritten = with_bucket(with_yields(old.unionByName(new_rows)))
-    store.replace_partitions("fund_nav", rewritten, ["fund_bucket"], reads_target=True)
-    return new_rows
+def log_choices(store: TableStore, judged: DataFrame) -> None:
+    store.append("fund_choices", judged.withColumn("month", month_of("req_day")), ["month"])
 
 
-def stored_history(store: TableStore) -> DataFrame:
-    return store.read("fund_nav").select(*STORED_COLUMNS)
+def _successor_months(stored: DataFrame, changes: DataFrame, changed: list[str]) -> set[str]:
+    """Months outside ``changed`` that hold the next row of a changed fund."""
+    month = F.col("month")
+    before = F.array_max(F.filter(F.array(*map(F.lit, changed)), lambda m: m < month))
+    later = stored.where((month > changed[0]) & ~F.col("month").isin(changed))
+    following = (later.join(changes.select("fund").distinct(), "fund", "left_semi")
+                 .groupBy("fund", before.alias("before")).agg(F.min("month").alias("month")))
+    return {r.month for r in following.select("month").distinct().collect()}
+
+
+def _preceding_rows(stored: DataFrame, rewritten: list[str]) -> DataFrame:
+    """For each fund, its last row before each of the ``rewritten`` months that
+    lies in another month."""
+    month = F.col("month")
+    after = F.array_min(F.filter(F.array(*map(F.lit, rewritten)), lambda m: m > month))
+    earlier = stored.where((month < rewritten[-1]) & ~F.col("month").isin(rewritten))
+    last = earlier.groupBy("fund", after.alias("after")).agg(F.max_by(F.struct("day", "nav"), "day").alias("_l"))
+    return last.select("fund", "_l.day", "_l.nav", F.lit(True).alias("outside"))
+
+
+def apply_choices(store: TableStore, judged: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Log a batch of judged choices and bring the history up to date.
+
+    Returns the fund-days that changed (``src`` is null where the last choice
+    for a day fell away, ``held`` where the day is new) and the months that
+    were rewritten. A replayed batch changes nothing.
+    """
+    months = months_in(judged, "req_day")
+    if not months:
+        return store.spark.createDataFrame([], f"{STORED_SCHEMA}, held {SRC_TYPE}"), []
+    log_choices(store, judged)
+    stored = stored_rows(store)
+    touched = stored_rows(store, months)
+    base = touched.where("src is null")
+    loaded = materialize(new_fund_days(base, candidates(stored_choices(store, months)))
+                         .withColumn("month", month_of("day")), "fund-days")
+    held = touched.where("src is not null").select(*FUND_KEYS, F.col("src").alias("held"), F.col("month").alias("_month"))
+    changes = materialize(loaded.join(held, list(FUND_KEYS), "full_outer").where(~F.col("src").eqNullSafe(F.col("held")))
+                          .withColumn("month", F.coalesce("month", "_month")).drop("_month"), "fund-changes")
+    changed = sorted(r.month for r in changes.select("month").distinct().collect())
+    if not changed:
+        return changes, []
+    later = _successor_months(stored, changes, changed)
+    rewritten = sorted({*changed, *later})
+    columns = [*FUND_COLUMNS, "src", "month"]
+    rows = (base.where(F.col("month").isin(changed)).select(*columns)
+            .unionByName(loaded.where(F.col("month").isin(changed)).select(*columns))
+            .unionByName(stored.where(F.col("month").isin(list(later))).select(*columns)))
+    rows = rows.unionByName(_preceding_rows(stored, rewritten), allowMissingColumns=True)
+    store.replace_partitions("fund_nav", with_yields(rows).where("outside is null").drop("outside"), "month", rewritten)
+    return changes, rewritten

@@ -2,9 +2,10 @@
 
 A wallet fronts the first element of a payload (lowest position) whose
 lower-cased fund name contains any of the wallet's patterns. The rule table is
-small and is broadcast behind a size check, so each payload element is tested
-against every pattern inside one task (a broadcast nested-loop join on
-``contains``). Past the bound, the same matches come from an equi-join on short
+small and is broadcast behind a size check, and each distinct fund name is tested
+once against every pattern (a broadcast nested-loop join on ``contains``); the
+same names recur every day, and elements find their name's wallets by an
+equi-join. Past the bound, the same matches come from an equi-join on short
 n-grams of the name against each pattern's leading n-gram, verified at that
 position, which shuffles on the n-gram instead of broadcasting.
 """
@@ -60,11 +61,11 @@ def match_first_by_pattern(feed: DataFrame, rules: DataFrame, max_broadcast_rows
     carry = [c for c in feed.columns if c not in ("payload_id", "req_day", "fetched_at")]
     elements = feed.where(F.col("fondo").isNotNull()).withColumn("lname", F.lower("fondo"))
     rule_rows = rules.select("wallet", "wallet_order", "pattern").dropDuplicates(["wallet", "pattern"])
-    if fits_broadcast(rule_rows, max_broadcast_rows):
-        hits = _pattern_hits_broadcast(elements, rule_rows)
-    else:
-        hits = _pattern_hits_ngram(elements, rule_rows)
-    # An element matching two patterns of one wallet counts once.
+    names = elements.select("lname").distinct()
+    find = _pattern_hits_broadcast if fits_broadcast(rule_rows, max_broadcast_rows) else _pattern_hits_ngram
+    fronted = find(names, rule_rows).groupBy("lname", "wallet").agg(F.min("wallet_order").alias("wallet_order"))
+    hits = elements.join(fronted, "lname")
+    # An element delivered twice counts once.
     per_element = hits.groupBy("payload_id", "req_day", "fetched_at", "wallet", "pos").agg(
         F.first("wallet_order").alias("wallet_order"),
         F.first(F.struct(*carry)).alias("_e"),

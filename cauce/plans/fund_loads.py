@@ -113,27 +113,24 @@ def fund_feed_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- loads -------------------------------------------------------------------
 
-def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_id: str,
-                    replace_later: bool = False) -> dict[str, int]:
-    """Apply one batch of landed payloads to the stored history.
-
-    Matches elements to wallets, writes rejected matches with their reason
-    (replacing this load's partition, so a replay does not duplicate them),
-    records what the batch offered, added and found stored (the
-    ``fund_load_counts`` table, one row per load), appends new fund-days and
-    refreshes yields of touched funds. Returns the counts and the number of
-    rows written.
+def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_id: str) -> dict:
+    """Apply one batch of landed payloads, or of parts of them, to the stored
+    history.
+
+    Matches elements to wallets and logs each wallet's choice, rejected ones
+    with their reason; adds a row to ``fund_load_counts`` with what the batch
+    offered, added and found stored; adds new fund-days and refreshes the
+    yields that depend on them. Returns the counts, ``new_rows`` and the
+    ``months`` rewritten.
     """
     judged = materialize(matched(batch, rules), "fund-batch")
-    rej = rejects(judged).withColumn("load_id", F.lit(load_id))
-    store.replace_partitions("fund_rejects", rej, ["load_id"])
-    counts = load_counts(store.read("fund_nav"), judged).withColumn("load_id", F.lit(load_id))
-    store.replace_partitions("fund_load_counts", counts, ["load_id"])
-    new_rows = fund_store.apply_candidates(store, candidates(judged), replace_later=replace_later)
-    report = store.read("fund_load_counts").where(F.col("load_id") == load_id).first().asDict()
-    report.pop("load_id", None)
-    report["new_rows"] = new_rows.count()
-    return report
+    stored = fund_store.stored_rows(store, fund_store.months_in(judged, "req_day"))
+    counts = materialize(load_counts(stored, judged).withColumns(
+        {"load_id": F.lit(load_id), "loaded_at": F.current_timestamp()}), "fund-counts")
+    store.append("fund_load_counts", counts)
+    changes, months = fund_store.apply_choices(store, judged)
+    report = counts.drop("load_id", "loaded_at").first().asDict()
+    return report | {"new_rows": changes.where("held is null").count(), "months": months}
 
 
 def _fresh_store(spark: SparkSession, label: str) -> TableStore:
@@ -155,11 +152,10 @@ def fund_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the history from every landed payload into an empty table, as
     if each payload had been loaded once in fetch order."""
     store = _fresh_store(spark, "fund-rebuild")
-    judged = matched(_feed(spark, source_dir), _rules(spark, source_dir))
-    store.replace_partitions("fund_rejects", rejects(judged).withColumn("load_id", F.lit("rebuild")), ["load_id"])
-    first = fund_store.first_candidates(candidates(judged))
-    rebuilt = fund_store.with_bucket(fund_store.with_yields(first))
-    store.replace_partitions("fund_nav", rebuilt, ["fund_bucket"])
+    fund_store.log_choices(store, matched(_feed(spark, source_dir), _rules(spark, source_dir)))
+    first = fund_store.first_candidates(candidates(fund_store.stored_choices(store)))
+    rebuilt = fund_store.with_yields(first.withColumn("month", fund_store.month_of("day")))
+    store.replace_partitions("fund_nav", rebuilt, "month")
     return fund_store.stored_history(store)
 
 
@@ -204,16 +200,16 @@ def yield_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_yields(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Yields the daily load changes: new rows and rows whose predecessor
-    changed, found by recomputing only the funds that received new rows."""
+    """The yields that the daily load changes in the stored table: of new rows
+    and of rows whose predecessor changed. Only the rewritten months are
+    compared."""
     feed = _feed(spark, source_dir)
-    stored = read_table(spark, source_dir, "fund_nav")
-    judged = matched(daily_batch(feed, _as_of(feed, as_of)), _rules(spark, source_dir))
-    new_rows = fund_store.new_fund_days(stored, candidates(judged))
-    touched = fund_store.touched_rows(stored, new_rows.select(*fund_store.FUND_COLUMNS))
-    before = fund_yields(stored.join(new_rows.select("fund").distinct(), "fund", "left_semi"))
-    after = fund_yields(touched)
-    return yield_changes(before, after)
+    store = _fresh_store(spark, "fund-yields")
+    fund_store.initialize(store, read_table(spark, source_dir, "fund_nav"))
+    before = fund_store.stored_rows(store)
+    report = load_fund_batch(store, daily_batch(feed, _as_of(feed, as_of)), _rules(spark, source_dir), "daily")
+    return yield_changes(before.where(F.col("month").isin(report["months"])),
+                         fund_store.stored_rows(store, report["months"]))
 
 
 def fund_yields_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def load_fx_history(store: TableStore, batch: DataFrame, load_id: str) -> None:
     judged = judge_fx_history(batch)
     rej = judged.where(F.col("reason").isNotNull()).select(
         "fetched_at", "pos", "day", "kind", "compra", "venta", "reason", F.lit(load_id).alias("load_id"))
-    store.replace_partitions("fx_history_rejects", rej, ["load_id"])
+    store.append_new("fx_history_rejects", rej, ["kind", "fetched_at", "pos"])
     first = first_per_key(judged.where(F.col("reason").isNull()).select(*FX_COLUMNS, "fetched_at", "pos"),
                           ["day", "kind"], ["fetched_at", "pos"]).select(*FX_COLUMNS)
     stored = store.read_or_empty("fx_history", FX_HISTORY)
@@ -193,18 +193,18 @@ def load_deposit_rates(store: TableStore, batch: DataFrame, load_id: str) -> Non
     judged = judge_deposits(batch)
     rej = judged.where(F.col("reason").isNotNull()).select(
         "fetched_at", "pos", "bank", "reason", F.lit(load_id).alias("load_id"))
-    store.replace_partitions("deposit_rejects", rej, ["load_id"])
-    fresh = deposit_rows(batch).withColumn("month", F.date_format("day", "yyyy-MM"))
-    stored = store.read("deposit_rates")
+    store.append_new("deposit_rejects", rej, ["fetched_at", "pos"])
+    fresh = deposit_rows(batch).withColumn("month", F.date_format("day", "'m'yyyy-MM"))
+    stored = store.current("deposit_rates", "month")
     if stored is not None:
         months = fresh.select("month").distinct()
         fresh = fresh.unionByName(stored.join(months, "month", "left_semi").select(*fresh.columns))
     merged = last_per_key(fresh, ["bank", "day"], ["src_fetched_at", "src_pos"])
-    store.replace_partitions("deposit_rates", merged, ["month"], reads_target=True)
+    store.replace_partitions("deposit_rates", merged, "month")
 
 
 def stored_deposit_rates(store: TableStore) -> DataFrame:
-    df = store.read("deposit_rates")
+    df = store.current("deposit_rates", "month")
     if df is None:
         return store.spark.createDataFrame([], DEPOSIT_RATES)
     return df.select(*DEPOSIT_COLUMNS)

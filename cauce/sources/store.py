@@ -5,14 +5,12 @@ Spark write that never rewrites more than it must:
 
 * first write wins: only new keys are appended (``mode("append")``);
 * last write wins: the table is partitioned so that a load touches few
-  partitions, and only those are replaced (dynamic partition overwrite);
-* snapshots: each snapshot is appended as its own partition and readers take
-  the latest complete one, so a half-written snapshot is never the current one.
-
-Before a partition that is also being read is replaced, the new content is
-written to a staging folder under the cluster's checkpoint folder and read
-back, which cuts its lineage: a lost executor re-reads the staged files, never
-a half-replaced input.
+  partitions; these are written to a new version folder, and a list of versions
+  then points to it;
+* snapshots: each snapshot's elements are appended as one file.
+
+No write replaces a file in place, so one that stops midway leaves the stored
+rows readable, and a rerun completes them.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -75,21 +74,43 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                           reads_target: bool = False) -> None:
-        """Replace exactly the partitions present in ``df``; others stay.
+    def append_new(self, name: str, df: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose ``keys`` aren't stored yet, so that a replayed
+        load adds nothing."""
+        stored = self.read(name)
+        self.append(name, df if stored is None else df.join(stored.select(*keys), list(keys), "left_anti"))
+
+    def replace_partitions(self, name: str, df: DataFrame, part: str, replaced: Sequence[str] = ()) -> None:
+        """Replace the partitions of column ``part`` that ``df`` holds, and those
+        named in ``replaced`` even if ``df`` has no row for them.
 
-        When ``df`` is derived from the partitions it replaces
-        (``reads_target``), it is first written to a staging folder and read
-        back, so the overwrite never reads the files it is replacing and a
-        lost executor re-reads the staged files.
+        The rows go to a new version folder; the table's list of versions then
+        gets one file that points the replaced partitions to it. A write that
+        stops midway leaves the table as it was, and readers of the old
+        versions aren't disturbed. Readers use :meth:`current`.
         """
-        if reads_target:
-            df = materialize(df, f"staging-{name}")
-        # One task per partition value writes it, so a partition gets one
-        # file per load instead of one per input task.
-        (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+        versions, version = f"{name}_versions", run_id()
+        # Rebalancing splits large partitions over several tasks.
+        df.hint("rebalance", part).write.partitionBy(part).parquet(f"{self.path(name)}/version={version}")
+        written = self.read(f"{name}/version={version}")
+        found = set() if written is None else {str(r[0]) for r in written.select(part).distinct().collect()}
+        listed = self.read(versions)
+        turn = 1 + (0 if listed is None else listed.agg(F.max("turn")).first()[0])
+        rows = [(p, version if p in found else None, turn) for p in sorted(found | set(replaced))]
+        if rows:
+            self.append(versions, self.spark.createDataFrame(rows, "part string, version string, turn int").coalesce(1))
+
+    def current(self, name: str, part: str) -> DataFrame | None:
+        """The latest version of each partition of a table written with
+        :meth:`replace_partitions`; None when it holds nothing."""
+        listed = self.read(f"{name}_versions")
+        if listed is None:
+            return None
+        latest = listed.groupBy("part").agg(F.max_by("version", "turn").alias("version")).where("version is not null")
+        paths = [f"{self.path(name)}/version={r.version}/{part}={r.part}" for r in latest.collect()]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.path(name)).parquet(*paths).drop("version")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))

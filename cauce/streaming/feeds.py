@@ -79,17 +79,17 @@ def deposit_rates_stream(spark: SparkSession, source_dir: str, landing: str | No
 def fund_feed_stream(spark: SparkSession, source_dir: str, landing: str | None = None,
                      root: str | None = None) -> DataFrame:
     """Continuous fund load over the stored history: every landed payload is
-    matched, cleaned and applied once, late payloads included; the history
-    starts as the stored ``fund_nav`` and yields of touched funds are refreshed
+    matched, cleaned and applied once, late payloads and those cut across
+    micro-batches included; the history starts as the stored ``fund_nav`` and yields of touched funds are refreshed
     after each micro-batch."""
     root = root or new_run_root(spark, "fund-stream")
     store = TableStore(spark, f"{root}/tables")
-    if store.read("fund_nav") is None:
+    if store.current("fund_nav", "month") is None:
         fund_store.initialize(store, read_table(spark, source_dir, "fund_nav"))
     rules = materialize(read_table(spark, source_dir, "wallet_rules"), "fund-stream-rules")
 
     def apply(st: TableStore, batch: DataFrame, batch_id: int) -> None:
-        load_fund_batch(st, batch, rules, f"batch{batch_id}", replace_later=True)
+        load_fund_batch(st, batch, rules, f"batch{batch_id}")
 
     run_load(spark, "fund_feed", landing or landing_of(source_dir, "fund_feed"), store, apply,
              f"{root}/checkpoint").awaitTermination()

@@ -49,9 +49,12 @@ def test_late_row_changes_only_its_own_and_successor_yield(spark, small_dir, scr
     fund_store.initialize(store, nav.where(~((F.col("fund") == fund) & (F.col("day") == late))))
     before = {(r.fund, r.day): r.yield_pct for r in fund_store.stored_history(store).collect()}
     row = nav.where((F.col("fund") == fund) & (F.col("day") == late)).select(
-        "wallet", "fund", "day", "nav", "aum", "horizon", F.lit(dt.datetime(2030, 1, 1)).alias("fetched_at"),
-        F.lit(1).cast("long").alias("payload_id"), F.lit(0).alias("pos"), F.lit(0).cast("long").alias("wallet_order"))
-    fund_store.apply_candidates(store, row)
+        "wallet", F.col("fund").alias("fondo"), F.col("day").alias("req_day"), F.col("nav").cast("string").alias("vcp"),
+        F.col("aum").cast("string").alias("patrimonio"), F.col("horizon").alias("horizonte"),
+        F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz").alias("fetched_at"), F.lit(1).cast("long").alias("payload_id"),
+        F.lit(0).alias("pos"), F.lit(0).cast("long").alias("wallet_order"), F.lit(None).cast("string").alias("reason"))
+    _, months = fund_store.apply_choices(store, row)
+    assert len(months) <= 2  # older and newer months keep their files
     after = {(r.fund, r.day): r.yield_pct for r in fund_store.stored_history(store).collect()}
     changed = {k for k in after if k not in before or before[k] != after[k]}
     successor = days[days.index(late) + 1]
@@ -189,3 +192,49 @@ def test_stored_nav_keeps_all_digits(spark, scratch_dir):
                     "cast(null as decimal(20,2)) aum, cast(null as string) horizon")
     fund_store.initialize(store, nav)
     assert str(fund_store.stored_history(store).first().nav) == "123456789012.123456"
+
+
+FEED = ("payload_id long, req_day date, fetched_at timestamp_ntz, pos int, fondo string, vcp string, "
+        "patrimonio string, horizonte string")
+RULES = "wallet string, wallet_order long, pattern string"
+
+
+def test_payload_in_two_batches_gives_a_wallet_one_fund(spark, scratch_dir):
+    # Made-up payload whose wallet's first element arrives in the second part.
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    day, fetched = dt.date(2025, 1, 2), dt.datetime(2025, 1, 2, 20)
+    rules = spark.createDataFrame([("A", 0, "red")], RULES)
+    fund_store.initialize(store, spark.createDataFrame([], "wallet string, fund string, day date, nav decimal(18,6), aum decimal(20,2), horizon string"))
+    for pos, name in ((1, "Red B"), (0, "Red A"), (1, "Red B")):
+        fund_loads.load_fund_batch(store, spark.createDataFrame([(1, day, fetched, pos, name, "1.5", None, None)], FEED), rules, "part")
+    assert [r.fund for r in fund_store.stored_history(store).collect()] == ["Red A"]
+
+
+def test_yields_across_months_follow_a_late_row(spark, scratch_dir):
+    # Made-up history with gaps of months; the late row falls in an empty month.
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    nav = spark.sql("""SELECT 'A' wallet, 'Red' fund, day, cast(nav as decimal(18,6)) nav, cast(null as decimal(20,2)) aum, cast(null as string) horizon
+        FROM VALUES (date'2024-01-10', 100), (date'2024-05-10', 110), (date'2024-09-10', 130) t(day, nav)""")
+    fund_store.initialize(store, nav)
+    late = spark.createDataFrame([(1, dt.date(2024, 3, 10), dt.datetime(2024, 10, 1), 0, "Red", "105", None, None)], FEED)
+    report = fund_loads.load_fund_batch(store, late, spark.createDataFrame([("A", 0, "red")], RULES), "late")
+    assert report["months"] == ["m2024-03", "m2024-05"]
+    got = {str(r.day): r.yield_pct for r in fund_store.stored_history(store).collect()}
+    gain = lambda a, b, days: ((b / a) ** (365 / days) - 1) * 100
+    assert got["2024-01-10"] is None
+    for day, expected in (("2024-03-10", gain(100, 105, 60)), ("2024-05-10", gain(105, 110, 61)), ("2024-09-10", gain(110, 130, 123))):
+        assert abs(got[day] - expected) < 1e-9
+
+
+def test_a_stopped_write_leaves_the_stored_rows(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    store.replace_partitions("t", spark.createDataFrame([("a", 1), ("b", 2)], "part string, n int"), "part")
+    failing = spark.createDataFrame([("a", 3), ("b", 0)], "part string, n int").selectExpr("part", "if(n = 0, raise_error('stop'), n) n")
+    try:
+        store.replace_partitions("t", failing, "part")
+        raise AssertionError("the write should fail")
+    except Exception as err:
+        assert "stop" in str(err)
+    assert {(r.part, r.n) for r in store.current("t", "part").collect()} == {("a", 1), ("b", 2)}
+    store.replace_partitions("t", spark.createDataFrame([("a", 3)], "part string, n int"), "part", ["b"])
+    assert {(r.part, r.n) for r in store.current("t", "part").collect()} == {("a", 3)}

@@ -71,15 +71,11 @@ def test_yield_index_windows_never_hold_a_whole_wallet(spark, small_dir):
     assert "ReusedExchange" in text  # the stored rows are shuffled once for both levels
 
 
-def test_fund_load_prunes_stored_buckets(spark, small_dir, scratch_dir):
+def test_fund_load_reads_only_its_months(spark, small_dir, scratch_dir):
     from cauce.operators import fund_store
-    from cauce.operators.fund_feed import candidates, judged_matches
     from cauce.sources.store import TableStore
 
     store = TableStore(spark, scratch_dir)
     fund_store.initialize(store, read_table(spark, small_dir, "fund_nav"))
-    feed = read_table(spark, small_dir, "fund_feed")
-    batch = fund_loads.daily_batch(feed, F.lit(dt.datetime(2025, 12, 30, 23)))
-    judged = judged_matches(match_first_by_pattern(batch, read_table(spark, small_dir, "wallet_rules")))
-    text = plan_text(fund_store.new_fund_days(store.read("fund_nav"), candidates(judged)))
-    assert "dynamicpruningexpression(fund_bucket" in text
+    text = plan_text(fund_store.stored_rows(store, ["m2025-12"]))
+    assert "PartitionFilters: [isnotnull(month" in text and "m2025-12" in text.split("PartitionFilters:")[1].split("\n")[0]

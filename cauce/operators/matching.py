@@ -43,6 +43,13 @@ def _pattern_hits_ngram(elements: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.drop("gram", "glen", "at")
 
 
+def pattern_hits(names: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Each name (``lname``, lower case) with every rule whose ``pattern`` it
+    contains."""
+    find = _pattern_hits_broadcast if fits_broadcast(rules, max_broadcast_rows) else _pattern_hits_ngram
+    return find(names, rules)
+
+
 def match_first_by_pattern(feed: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """For each payload and wallet, the first element whose name matches.
 
@@ -62,8 +69,7 @@ def match_first_by_pattern(feed: DataFrame, rules: DataFrame, max_broadcast_rows
     elements = feed.where(F.col("fondo").isNotNull()).withColumn("lname", F.lower("fondo"))
     rule_rows = rules.select("wallet", "wallet_order", "pattern").dropDuplicates(["wallet", "pattern"])
     names = elements.select("lname").distinct()
-    find = _pattern_hits_broadcast if fits_broadcast(rule_rows, max_broadcast_rows) else _pattern_hits_ngram
-    fronted = find(names, rule_rows).groupBy("lname", "wallet").agg(F.min("wallet_order").alias("wallet_order"))
+    fronted = pattern_hits(names, rule_rows, max_broadcast_rows).groupBy("lname", "wallet").agg(F.min("wallet_order").alias("wallet_order"))
     hits = elements.join(fronted, "lname")
     # An element delivered twice counts once.
     per_element = hits.groupBy("payload_id", "req_day", "fetched_at", "wallet", "pos").agg(

@@ -10,11 +10,13 @@ summary rows, which number the series of a panel, not its data rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauce.operators.align import trailing_window
+from cauce.operators.inflation import daily_index_own_month
 
 INFLATION = "inflation"
 # Class order used to break ties between equal returns: funds before dollars.
@@ -36,13 +38,51 @@ def period_returns(panel: DataFrame, days: int | Column, groups: Sequence[str] =
     per = win.groupBy(*groups, "asset_class", "series").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.min_by("value", "day").alias("_v0"), F.max_by("value", "day").alias("_v1"))
+    return returns_of_ends(per, groups)
+
+
+def returns_of_ends(ends: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Returns and gaps to inflation from each series' first and last value
+    (``_v0``, ``_v1``) in its window."""
     ret = (F.try_divide(F.col("_v1"), F.col("_v0")) - F.lit(1.0)) * F.lit(100.0)
-    per = per.withColumn("return_pct", ret)
+    per = ends.withColumn("return_pct", ret)
     infl = F.max(F.when(_is_inflation(), F.col("return_pct"))).over(Window.partitionBy(*groups))
     gap = F.when(_is_inflation(), F.lit(0.0)).otherwise(F.col("return_pct") - infl)
     return per.select(*groups, "asset_class", "series", "first_day", "last_day", "return_pct", gap.alias("gap_pct"))
 
 
+def window_ends(obs: DataFrame, inflation: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The first and last value of every series in the trailing ``windows`` (in
+    days) of the panel that ``obs`` and ``inflation`` would form, without
+    building the panel: a value is the series' latest on or before the date.
+
+    ``obs`` has ``asset_class, series, day, value``. Returns ``days,
+    asset_class, series, first_day, last_day, n_rows`` (dates in the window),
+    ``_v0`` and ``_v1``; no row if nothing was observed.
+    """
+    obs = obs.where("value is not null")
+    series = obs.groupBy("asset_class", "series").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    start, last = series.agg(F.max("lo"), F.max("hi")).first()
+    froms = [start and max(start, last - timedelta(days=days)) for days in windows]
+    # The first observed date of each window, and how many there are.
+    seen = obs.where(F.col("day") >= F.lit(min(froms) if start else None)).select("day").distinct().agg(
+        *[f(F.when(F.col("day") >= F.lit(d), F.col("day"))) for d in froms for f in (F.min, F.count)]).first()
+    firsts, counts = seen[0::2], seen[1::2]
+    values = obs.groupBy("asset_class", "series").agg(
+        *[F.max_by("value", F.when(F.col("day") <= F.lit(d), F.col("day"))).alias(f"v{i}") for i, d in enumerate(firsts)],
+        F.max_by("value", "day").alias("_v1"))
+    calendar = obs.sparkSession.range(1 if start else 0).select(F.lit(start).cast("date").alias("lo"), F.lit(last).cast("date").alias("hi"))
+    index = daily_index_own_month(inflation, calendar).groupBy(
+        F.lit(INFLATION).alias("asset_class"), F.lit(INFLATION).alias("series")).agg(
+        *[F.max(F.when(F.col("day") == F.lit(d), F.col("index"))).alias(f"v{i}") for i, d in enumerate(firsts)],
+        F.max_by("index", "day").alias("_v1"))
+    ends = F.explode(F.array(*[
+        F.struct(F.lit(days).alias("days"), F.lit(d).cast("date").alias("first_day"), F.lit(n).cast("long").alias("n_rows"), F.col(f"v{i}").alias("_v0"))
+        for i, (days, d, n) in enumerate(zip(windows, firsts, counts, strict=True))]))
+    return values.unionByName(index).withColumn("_w", ends).select(
+        "_w.days", "asset_class", "series", "_w.first_day", F.lit(last).cast("date").alias("last_day"), "_w.n_rows", "_w._v0", "_v1")
+
+
 def _class_rank() -> Column:
     expr = F.lit(len(CLASS_ORDER))
     for name, rank in CLASS_ORDER.items():
@@ -127,6 +167,12 @@ def trailing_rates(panel: DataFrame, days: int = RATE_DAYS, lo: float = RATE_FLO
     per = funds.groupBy(F.col("series").alias("wallet")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min_by("value", "day").alias("_v0"), F.max_by("value", "day").alias("_v1"))
+    return rates_of_ends(per, lo, hi, default)
+
+
+def rates_of_ends(per: DataFrame, lo: float = RATE_FLOOR, hi: float = RATE_CAP, default: float = RATE_DEFAULT) -> DataFrame:
+    """The rates of :func:`trailing_rates` from each wallet's first and last
+    value (``_v0``, ``_v1``) and its number of rows in the window."""
     ratio = F.try_divide(F.col("_v1"), F.col("_v0"))
     raw = (F.pow(ratio, F.try_divide(F.lit(1.0), F.col("n_rows").cast("double"))) - F.lit(1.0)) * F.lit(36500.0)
     raw = F.when(F.col("n_rows") > 1, _no_nan(raw))

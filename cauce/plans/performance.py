@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cauce.operators import performance as perf
 from cauce.plans.market_loads import INFLATION_LOAD_SQL
-from cauce.plans.panels import CONSOLIDATED_PANEL_SQL, Inputs, consolidate, consolidated_of, fund_observations
+from cauce.plans.panels import CONSOLIDATED_PANEL_SQL, Inputs, consolidate, consolidated_of, fund_observations, fx_observations
 
 # Default trailing window of the dashboard, the windows its control offers, and
 # the dollar kind of the headline.
@@ -20,21 +20,20 @@ WINDOW_CHOICES = (7, 30, 90)
 HEADLINE_KIND = "Blue"
 
 
+def _ends(inputs: Inputs, windows: Sequence[int]) -> DataFrame:
+    obs = fund_observations(inputs.fund_nav).unionByName(fx_observations(inputs.fx_history))
+    return perf.window_ends(obs, inputs.inflation, windows)
+
+
 def period_returns(spark: SparkSession, source_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Each series' return over the trailing window and its gap to inflation."""
-    return perf.period_returns(consolidated_of(Inputs(spark, source_dir)), days)
+    return perf.returns_of_ends(_ends(Inputs(spark, source_dir), [days]))
 
 
 def period_returns_by_window(spark: SparkSession, source_dir: str,
                              windows: Sequence[int] = WINDOW_CHOICES) -> DataFrame:
-    """Returns for several trailing windows in one job: the panel is built once
-    and each row is tagged with every window length, so one aggregation
-    serves all windows."""
-    panel = consolidated_of(Inputs(spark, source_dir))
-    tagged = panel.withColumn("days", F.explode(F.array(*[F.lit(int(d)) for d in windows])))
-    out = perf.period_returns(tagged, F.col("days"), groups=["days"])
-    return out.select(F.col("days").cast("int").alias("days"), "asset_class", "series", "first_day", "last_day",
-                      "return_pct", "gap_pct")
+    """Returns for several trailing windows in one job."""
+    return perf.returns_of_ends(_ends(Inputs(spark, source_dir), windows), ["days"])
 
 
 def kpi_summary(spark: SparkSession, source_dir: str, days: int = DEFAULT_DAYS,
@@ -60,7 +59,8 @@ def nominal_race(spark: SparkSession, source_dir: str, days: int = DEFAULT_DAYS,
 
 
 def rates_of(inputs: Inputs) -> DataFrame:
-    return perf.trailing_rates(consolidated_of(inputs))
+    ends = _ends(inputs, [perf.RATE_DAYS]).where(F.col("asset_class") == "fund")
+    return perf.rates_of_ends(ends.withColumnRenamed("series", "wallet"))
 
 
 def trailing_rates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,3 +108,11 @@ def test_correlations_of_series_with_signs_in_their_names(spark):
     found = stats.correlations(spark.createDataFrame(rows, "series string, day date, return_pct double")).collect()
     assert {(r.series_a, r.series_b) for r in found} == {(a, b) for a in ("Bank S.A.", "a`b") for b in ("Bank S.A.", "a`b")}
     assert all(r.n == 8 and r["corr"] is not None for r in found)
+
+
+def test_window_ends_of_nothing(spark):
+    from cauce.operators.performance import returns_of_ends, window_ends
+
+    obs = spark.createDataFrame([], "asset_class string, series string, day date, value double")
+    inflation = spark.createDataFrame([], "day date, monthly_pct decimal(10,2)")
+    assert returns_of_ends(window_ends(obs, inflation, [7, 90]), ["days"]).count() == 0

@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cauce.functions.finance import annualized_yield_pct
 from cauce.operators import fund_store
@@ -49,7 +50,7 @@ def fund_history_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- every fund of the feed -------------------------------------------------------
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _composed(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name))
 

@@ -77,7 +77,7 @@ def new_fund_days(stored: DataFrame, cands: DataFrame) -> DataFrame:
 def stored_rows(store: TableStore, months: Sequence[str] | None = None) -> DataFrame:
     """The stored history with its ``src`` and ``month``; with ``months``, only
     their files are read."""
-    rows = store.current("fund_nav", "month")
+    rows = store.current("fund_nav", "month", STORED_SCHEMA)
     if rows is None:
         return store.spark.createDataFrame([], STORED_SCHEMA)
     return rows if months is None else rows.where(F.col("month").isin(list(months)))
@@ -120,19 +120,23 @@ def _preceding_rows(stored: DataFrame, rewritten: list[str]) -> DataFrame:
     return last.select("fund", "_l.day", "_l.nav", F.lit(True).alias("outside"))
 
 
-def apply_choices(store: TableStore, judged: DataFrame) -> tuple[DataFrame, list[str]]:
+def apply_choices(store: TableStore, judged: DataFrame, stored: DataFrame | None = None,
+                  months: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Log a batch of judged choices and bring the history up to date.
 
+    A caller that has read the ``stored`` rows or knows the ``months`` of the
+    batch passes them on.
+
     Returns the fund-days that changed (``src`` is null where the last choice
     for a day fell away, ``held`` where the day is new) and the months that
     were rewritten. A replayed batch changes nothing.
     """
-    months = months_in(judged, "req_day")
+    months = months_in(judged, "req_day") if months is None else months
     if not months:
         return store.spark.createDataFrame([], f"{STORED_SCHEMA}, held {SRC_TYPE}"), []
     log_choices(store, judged)
-    stored = stored_rows(store)
-    touched = stored_rows(store, months)
+    stored = stored_rows(store) if stored is None else stored
+    touched = stored.where(F.col("month").isin(list(months)))
     base = touched.where("src is null")
     loaded = materialize(new_fund_days(base, candidates(stored_choices(store, months)))
                          .withColumn("month", month_of("day")), "fund-days")

@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,38 +42,29 @@ def describe(values: DataFrame, keys: Sequence[str], value: str = "return_pct")
 
 def correlations(values: DataFrame, series: str = "series", value: str = "return_pct") -> DataFrame:
     """Pearson correlation of every ordered pair of series over the dates on
-    which all series have a value.
+    which all series have a value (``values`` has one row per series and date).
 
-    Series become columns of one row per date (the series list is read from the
-    data: a panel has a handful), and every pair's statistic is one aggregate
-    of a single pass, so no pairs of rows are formed. A constant series, or
-    fewer than two dates, gives NULL.
+    A date's values meet in one row, as many as there are series, and its pairs
+    go to an aggregate per pair that combines before the shuffle. A constant
+    series, or fewer than two dates, gives NULL.
     """
-    names = sorted(r[0] for r in values.select(series).distinct().collect())
-    wide = values.where(F.col(value).isNotNull()).groupBy("day").pivot(series, names).agg(F.first(value))
-    column = {n: F.col("`" + n.replace("`", "``") + "`") for n in names}
-    complete = wide.where(reduce(and_, [c.isNotNull() for c in column.values()], F.lit(True)))
-    exprs = [F.count(F.lit(1)).alias("n")]
-    cols = {}
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            ca, cb = column[a], column[b]
-            if a == b:
-                c = F.when(F.stddev_samp(ca) > 0, F.lit(1.0))
-            else:
-                c = F.try_divide(F.covar_samp(ca, cb), F.stddev_samp(ca) * F.stddev_samp(cb))
-            key = f"c{len(cols)}"
-            cols[(a, b)] = key
-            exprs.append(c.alias(key))
-    row = complete.agg(*exprs)
-    pairs = []
-    for (a, b), key in cols.items():
-        pairs.append(F.struct(F.lit(a).alias("series_a"), F.lit(b).alias("series_b"), F.col(key).alias("corr")))
-        if a != b:
-            pairs.append(F.struct(F.lit(b).alias("series_a"), F.lit(a).alias("series_b"), F.col(key).alias("corr")))
-    if not pairs:
-        return values.sparkSession.createDataFrame([], "series_a string, series_b string, corr double, n bigint")
-    return row.select(F.explode(F.array(*pairs)).alias("_p"), "n").select("_p.*", "n")
+    names = values.agg(F.sort_array(F.collect_set(series)).alias("names"))
+    dates = values.where(F.col(value).isNotNull()).groupBy("day").agg(
+        F.array_sort(F.collect_list(F.struct(F.col(series).alias("name"), F.col(value).alias("x")))).alias("all"))
+    complete = dates.where(F.size("all") == names.select(F.size("names")).scalar())
+    pairs = (complete.select("all", F.posexplode("all").alias("at", "a"))
+             .select("a", F.explode(F.slice("all", F.col("at") + 1, F.size("all"))).alias("b")))
+    x, y = F.col("a.x"), F.col("b.x")
+    same = F.col("series_a") == F.col("series_b")
+    found = (pairs.groupBy(F.col("a.name").alias("series_a"), F.col("b.name").alias("series_b"))
+             .agg(F.count(F.lit(1)).alias("n"), F.covar_samp(x, y).alias("_xy"), F.stddev_samp(x).alias("_x"), F.stddev_samp(y).alias("_y"))
+             .select("series_a", "series_b", "n", F.when(same, F.when(F.col("_x") > 0, F.lit(1.0)))
+                     .otherwise(F.try_divide("_xy", F.col("_x") * F.col("_y"))).alias("corr")))
+    # Pairs are listed even when no date has all series.
+    listed = names.select("names", F.explode("names").alias("series_a")).select("series_a", F.explode("names").alias("series_b"))
+    ordered = listed.withColumns({"_a": F.least("series_a", "series_b"), "_b": F.greatest("series_a", "series_b")})
+    found = found.withColumnsRenamed({"series_a": "_a", "series_b": "_b"})
+    return ordered.join(found, ["_a", "_b"], "left").select("series_a", "series_b", "corr", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def _series_stats(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

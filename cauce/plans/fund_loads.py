@@ -124,13 +124,14 @@ def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_
     ``months`` rewritten.
     """
     judged = materialize(matched(batch, rules), "fund-batch")
-    stored = fund_store.stored_rows(store, fund_store.months_in(judged, "req_day"))
-    counts = materialize(load_counts(stored, judged).withColumns(
+    months = fund_store.months_in(judged, "req_day")
+    stored = fund_store.stored_rows(store)
+    counts = materialize(load_counts(stored.where(F.col("month").isin(months)), judged).withColumns(
         {"load_id": F.lit(load_id), "loaded_at": F.current_timestamp()}), "fund-counts")
     store.append("fund_load_counts", counts)
-    changes, months = fund_store.apply_choices(store, judged)
+    changes, rewritten = fund_store.apply_choices(store, judged, stored, months)
     report = counts.drop("load_id", "loaded_at").first().asDict()
-    return report | {"new_rows": changes.where("held is null").count(), "months": months}
+    return report | {"new_rows": changes.where("held is null").count(), "months": rewritten}
 
 
 def _fresh_store(spark: SparkSession, label: str) -> TableStore:

@@ -100,9 +100,10 @@ class TableStore:
         if rows:
             self.append(versions, self.spark.createDataFrame(rows, "part string, version string, turn int").coalesce(1))
 
-    def current(self, name: str, part: str) -> DataFrame | None:
+    def current(self, name: str, part: str, schema: str | None = None) -> DataFrame | None:
         """The latest version of each partition of a table written with
-        :meth:`replace_partitions`; None when it holds nothing."""
+        :meth:`replace_partitions`; None when it holds nothing. With a
+        ``schema`` no file is opened to infer it."""
         listed = self.read(f"{name}_versions")
         if listed is None:
             return None
@@ -110,7 +111,8 @@ class TableStore:
         paths = [f"{self.path(name)}/version={r.version}/{part}={r.part}" for r in latest.collect()]
         if not paths:
             return None
-        return self.spark.read.option("basePath", self.path(name)).parquet(*paths).drop("version")
+        reader = self.spark.read.option("basePath", self.path(name))
+        return (reader if schema is None else reader.schema(schema)).parquet(*paths).drop("version")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))

@@ -11,7 +11,8 @@ block keeps its distinct words apart from the sequence of their positions, so
 corpus-wide word counts travel once per block and word, not once per document.
 Training is spread over the blocks: in each round every task starts from the
 shared weights and runs truncated backpropagation on its own blocks, and the
-results are averaged. Scoring carries the state from window to window through
+results are averaged. Each round goes on where the last one stopped, and
+together they read every training token. Scoring carries the state from window to window through
 a whole document.
 """
 
@@ -35,10 +36,9 @@ POOLS = 64
 # Unit 0 is the end of a document, which is also what precedes the first word.
 OWN_WORDS = UNITS - POOLS - 1
 HIDDEN = 32
-# Truncated backpropagation: parallel streams, tokens in a window, passes that
-# average the weights, and steps per block and pass: at least MIN_STEPS, else
-# one for every TOKENS_PER_STEP training tokens.
-LANES, WINDOW, ROUNDS, MIN_STEPS, TOKENS_PER_STEP = 64, 32, 3, 60, 40_000
+# Truncated backpropagation: parallel streams, tokens in a window, rounds that
+# average the weights, and the least steps per block and round.
+LANES, WINDOW, ROUNDS, MIN_STEPS = 64, 32, 3, 60
 MAX_EPOCHS = 8
 LEARNING_RATE = 0.01
 # Documents scored together, and steps between two output passes.
@@ -172,6 +172,13 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+def _groups(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each class that occurs, with the rows that have it."""
+    order = np.argsort(classes, kind="stable")
+    found, starts = np.unique(classes[order], return_index=True)
+    return zip(found.tolist(), np.split(order, starts[1:]))
+
+
 class Network:
     """A gated recurrent layer between units, as named arrays of weights:
     ``read`` (what each unit adds to the gates), ``recur`` (what the state
@@ -213,11 +220,9 @@ class Network:
         classes, members = np.divmod(units, CLASS_UNITS)
         out = self.parts["classes"]
         total = _log_softmax(states @ out[:-1] + out[-1])[np.arange(len(units)), classes]
-        for c in range(CLASSES):
-            rows = np.flatnonzero(classes == c)
-            if len(rows):
-                own = self.parts["members"][c]
-                total[rows] += _log_softmax(states[rows] @ own[:-1] + own[-1])[np.arange(len(rows)), members[rows]]
+        for c, rows in _groups(classes):
+            own = self.parts["members"][c]
+            total[rows] += _log_softmax(states[rows] @ own[:-1] + own[-1])[np.arange(len(rows)), members[rows]]
         return total
 
     def gradient(self, state: np.ndarray, before: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,47 +242,64 @@ class Network:
         error[np.arange(len(y)), classes] += 1
         g["classes"][:] = ones.T @ error
         above = error @ out[:-1].T
-        for c in range(CLASSES):
-            rows = np.flatnonzero(classes == c)
-            own = self.parts["members"][c]
-            error = -np.exp(_log_softmax(ones[rows] @ own))
+        for c, rows in _groups(classes):
+            own, x = self.parts["members"][c], ones[rows]
+            error = -np.exp(_log_softmax(x @ own))
             error[np.arange(len(rows)), members[rows]] += 1
-            g["members"][c] = ones[rows].T @ error
+            g["members"][c] = x.T @ error
             above[rows] += error @ own[:-1].T
         above = above.reshape(*units.shape, HIDDEN)
-        later, recur = np.zeros_like(state), self.parts["recur"]
+        later, recur = np.zeros_like(state), self.parts["recur"].T.copy()
+        read = np.empty((*units.shape, 3 * HIDDEN), np.float32)
+        inward = np.empty_like(read)
         for t in reversed(range(len(steps))):
             old, _, keep, reset, new, drive = steps[t]
             down = above[t] + later
             d_new = down * (1 - keep) * (1 - new * new)
-            gates = np.concatenate([down * (old - new) * keep * (1 - keep), d_new * drive * reset * (1 - reset)], 1)
-            np.add.at(g["read"], before[t], np.concatenate([gates, d_new], 1))
-            inward = np.concatenate([gates, d_new * reset], 1)
-            g["recur"][:] += old.T @ inward
-            later = (down * keep + inward @ recur.T) * (before[t] != 0)[:, None]
-        return state, grown.flat / len(y)
-
-
-def train_on(network: Network, stream: np.ndarray, steps: int, rate: float) -> Network:
-    """Adam steps over windows of ``stream``, documents end to end, read in
-    parallel lanes that keep their states from window to window."""
+            read[t, :, :HIDDEN] = down * (old - new) * keep * (1 - keep)
+            read[t, :, HIDDEN:2 * HIDDEN] = d_new * drive * reset * (1 - reset)
+            read[t, :, 2 * HIDDEN:] = d_new
+            inward[t] = read[t]
+            inward[t, :, 2 * HIDDEN:] *= reset
+            later = (down * keep + inward[t] @ recur) * (before[t] != 0)[:, None]
+        g["recur"][:] = np.concatenate([s[0] for s in steps]).T @ inward.reshape(len(y), -1)
+        order = np.argsort(before, axis=None, kind="stable")
+        found, starts = np.unique(before.ravel()[order], return_index=True)
+        g["read"][found] = np.add.reduceat(read.reshape(len(y), -1)[order], starts)
+        return state, grown.flat / np.float32(len(y))
+
+
+def windows(tokens: int, turn: int) -> Iterator[np.ndarray]:
+    """Positions (steps x lanes) that round ``turn`` reads of a stream. The
+    rounds follow on each other and together reach every position; a short
+    stream is read again for MIN_STEPS, but MAX_EPOCHS times a round at most,
+    or it would be learned by heart."""
+    whole = -(-tokens // (LANES * WINDOW * ROUNDS))
+    whole += whole * WINDOW * ROUNDS * LANES < tokens + LANES  # lanes differ by a token
+    steps = max(whole, min(MIN_STEPS, 1 + MAX_EPOCHS * tokens // (LANES * WINDOW)))
+    lanes = np.linspace(0, tokens, LANES, endpoint=False).astype(np.int64)
+    for i in range(turn * steps, (turn + 1) * steps):
+        yield (lanes + i * WINDOW + np.arange(WINDOW)[:, None]) % tokens
+
+
+def train_on(network: Network, stream: np.ndarray, turn: int, rate: float) -> Network:
+    """Adam steps over one round's windows of ``stream``, documents end to end,
+    read in parallel lanes that keep their states from window to window."""
     flat = network.flat.copy()
     first, second, state = np.zeros_like(flat), np.zeros_like(flat), np.zeros((LANES, HIDDEN), np.float32)
     before = np.concatenate([[0], stream[:-1]])
-    at = np.linspace(0, len(stream), LANES, endpoint=False).astype(np.int64)
-    for i in range(1, steps + 1):
-        window = (at + np.arange(WINDOW)[:, None]) % len(stream)
+    for i, window in enumerate(windows(len(stream), turn), 1):
         state, slope = Network(flat).gradient(state, before[window], stream[window])
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-        flat = flat + rate * (first / (1 - 0.9 ** i)) / (np.sqrt(second / (1 - 0.99 ** i)) + 1e-6)
-        at = (at + WINDOW) % len(stream)
+        first += 0.1 * (slope - first)
+        second += 0.01 * (slope * slope - second)
+        flat += rate / (1 - 0.9 ** i) * first / (np.sqrt(second / (1 - 0.99 ** i)) + 1e-6)
     return Network(flat)
 
 
 def fit_network(blocks: DataFrame, network: Network) -> Network:
     """Train ``network`` on the training documents of all blocks, averaging each round."""
 
-    def run(weights: np.ndarray, rate: float):
+    def run(weights: np.ndarray, turn: int, rate: float):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network, seen = Network(weights), 0
             for batch in batches:
@@ -285,9 +307,7 @@ def fit_network(blocks: DataFrame, network: Network) -> Network:
                     sizes = np.frombuffer(sizes, np.int32)
                     stream = np.frombuffer(units, np.uint8)[np.repeat(~np.array(held, bool), sizes)].astype(np.int64)
                     if len(stream):
-                        # A small block is read MAX_EPOCHS times at most, or it would be learned by heart.
-                        steps = min(max(MIN_STEPS, len(stream) // TOKENS_PER_STEP), 1 + MAX_EPOCHS * len(stream) // (LANES * WINDOW))
-                        network = train_on(network, stream, steps, rate)
+                        network = train_on(network, stream, turn, rate)
                         seen += len(stream)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([(network.flat.astype(np.float64) * seen).tobytes()]), pa.array([float(seen)])], names=["weights", "n"])
@@ -302,7 +322,7 @@ def fit_network(blocks: DataFrame, network: Network) -> Network:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], names=["weights", "n"])
 
     for i in range(ROUNDS):
-        trained = blocks.select("held", "sizes", "units").mapInArrow(run(network.flat, LEARNING_RATE / (1 + i)), "weights binary, n double")
+        trained = blocks.select("held", "sizes", "units").mapInArrow(run(network.flat, i, LEARNING_RATE / (1 + i)), "weights binary, n double")
         sums = trained.repartition(16).mapInArrow(add, "weights binary, n double").collect()  # 16 rows at most
         if sums:
             network = Network(sum(np.frombuffer(r.weights) for r in sums) / sum(r.n for r in sums))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cauce.llm.gru_lm import Network, score_documents
+from cauce.llm.gru_lm import ROUNDS, Network, score_documents, windows
 from cauce.llm.neighbours import build_index, nearest, usable_vectors
 
 
@@ -52,6 +52,16 @@ def test_gradient_equals_finite_differences():
         assert abs((value(flat + step) - value(flat - step)) / 0.02 - slope[i]) < 2e-3
 
 
+def test_training_reads_every_token():
+    for tokens in (1, 63, 5000, 6143, 6145, 400_001, 3_000_000):
+        seen = np.zeros(tokens, int)
+        for turn in range(ROUNDS):
+            for window in windows(tokens, turn):
+                np.add.at(seen, window, 1)
+        assert seen.min() >= 1
+        assert tokens < 400_000 or seen.mean() < 1.05  # a large text is read once
+
+
 def test_scores_of_documents(table):
     rng = random.Random(7)
     kinds = [[f"{a}{i}" for i in range(60)] for a in "pq"]

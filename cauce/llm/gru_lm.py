@@ -1,9 +1,9 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-The network reads and predicts units: the most frequent words are units of
-their own, the others are pooled by their last letters, and a pool's
-probability is split over its words by how often the corpus has them. Units
-are grouped into classes, so that a prediction is a softmax over the classes
+The network reads and predicts units: words are units of their own, thousands
+of them in a large corpus; only rare ones are pooled by their last letters, and
+a pool's probability is split over its words by how often the corpus has them.
+Units are grouped into classes, so that a prediction is a softmax over the classes
 times one over the units of a class.
 
 Documents are packed into blocks, one per batch of rows that a task reads. A
@@ -18,31 +18,34 @@ a whole document.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cauce.sources.store import materialize
 
-CLASSES, CLASS_UNITS = 16, 16
-UNITS = CLASSES * CLASS_UNITS
+# There are as many classes as units in a class, and more of them the more
+# words the corpus has often enough.
+LEAST_CLASSES, MOST_CLASSES = 16, 64
 POOLS = 64
-# Unit 0 is the end of a document, which is also what precedes the first word.
-OWN_WORDS = UNITS - POOLS - 1
+# Occurrences from which a word has a unit of its own, if there is room.
+OWN_FROM = 100
 HIDDEN = 32
 # Truncated backpropagation: parallel streams, tokens in a window, rounds that
 # average the weights, and the least steps per block and round.
 LANES, WINDOW, ROUNDS, MIN_STEPS = 64, 32, 3, 60
 MAX_EPOCHS = 8
 LEARNING_RATE = 0.01
-# Documents scored together, and steps between two output passes.
-BATCH_DOCUMENTS, OUTPUT_STEPS = 1024, 32
+# Documents scored together, and tokens in an output pass.
+BATCH_DOCUMENTS, OUTPUT_TOKENS = 1024, 32_768
 END = b"\n"  # no word holds white space
 
 BLOCKS = "block string, keys array<{key}>, held array<boolean>, sizes binary, tokens binary, hashes binary, pools binary, counts binary"
@@ -103,38 +106,46 @@ def count_words(blocks: DataFrame) -> DataFrame:
 class Units:
     """Which unit each word is, and its share of that unit."""
 
-    def __init__(self, own: dict[int, int], pools: dict[int, tuple[int, int]], end: int, tokens: int, words: int):
+    def __init__(self, own: dict[int, int], pools: dict[int, list[int]], end: int, tokens: int, words: int):
         self.own = np.array(sorted(own), np.int64)
+        # Unit 0 is the end of a document, which is also what precedes the first word.
+        self.classes = max(LEAST_CLASSES, math.ceil(math.sqrt(1 + len(own) + POOLS)))
+        self.first_pool = self.classes ** 2 - POOLS
         self.tokens, self.words = tokens, words
         # A pool's words that the corpus has once tell how much new words get.
         known = np.array([pools.get(p, (0, 0)) for p in range(POOLS)], np.float64)
         self.new = known[:, 1] + 1
         self.mass = known[:, 0] + self.new
         # How often training documents have each unit.
-        self.counts = np.zeros(UNITS)
+        self.counts = np.zeros(self.classes ** 2)
         self.counts[0] = end
         self.counts[1:1 + len(own)] = [own[h] for h in sorted(own)]
-        self.counts[1 + OWN_WORDS:] = known[:, 0]
+        self.counts[self.first_pool:] = known[:, 0]
 
     def of_words(self, hashes: np.ndarray, pools: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.own, hashes), max(len(self.own) - 1, 0))
         own = self.own[at] == hashes if len(self.own) else np.zeros(len(hashes), bool)
-        units = np.where(own, 1 + at, 1 + OWN_WORDS + pools)
+        units = np.where(own, 1 + at, self.first_pool + pools)
         inner = np.where(own, 0.0, np.log10(np.where(totals > 0, totals, self.new[pools]) / self.mass[pools]))
         units[0], inner[0] = 0, 0.0
-        return units.astype(np.uint8), inner
+        return units.astype(np.uint16), inner
 
 
 def choose_units(words: DataFrame) -> Units:
     """From the counts of all words: the units and the corpus totals."""
     end = int(np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64))
     every = words.where("first and total > 0")
-    own = {r.hash: r.total for r in every.where(F.col("hash") != end).orderBy(F.desc("total"), "hash").limit(OWN_WORDS).collect()}
-    pooled = ~F.col("hash").isin([*own, end])
-    pools = every.groupBy("pool").agg(F.sum("total").alias("tokens"), F.count("*").alias("words"), F.sum(F.when(pooled, F.col("total"))).alias("mass"),
-                                      F.count(F.when(pooled & (F.col("total") == 1), 1)).alias("once")).collect()  # POOLS rows
+    room = MOST_CLASSES ** 2 - POOLS - 1
+    frequent = every.where(F.col("hash") != end).orderBy(F.desc("total"), "hash").limit(room).select("hash", "pool", "total").collect()
+    own = [r for i, r in enumerate(frequent) if r.total >= OWN_FROM or i < LEAST_CLASSES ** 2 - POOLS - 1]
+    pools = every.groupBy("pool").agg(F.sum("total").alias("tokens"), F.count("*").alias("words"), F.sum(F.when(F.col("hash") != end, F.col("total"))).alias("mass"),
+                                      F.count(F.when((F.col("hash") != end) & (F.col("total") == 1), 1)).alias("once")).collect()  # POOLS rows
+    left = {r.pool: [r.mass or 0, r.once] for r in pools}
+    for r in own:
+        left[r.pool][0] -= r.total
+        left[r.pool][1] -= r.total == 1
     ends = every.where(F.col("hash") == end).first()
-    return Units(own, {r.pool: (r.mass or 0, r.once) for r in pools}, ends.total if ends else 0, sum(r.tokens for r in pools), sum(r.words for r in pools))
+    return Units({r.hash: r.total for r in own}, left, ends.total if ends else 0, sum(r.tokens for r in pools), sum(r.words for r in pools))
 
 
 def to_units(blocks: DataFrame, words: DataFrame, units: Units) -> DataFrame:
@@ -182,18 +193,21 @@ def _groups(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 class Network:
     """A gated recurrent layer between units, as named arrays of weights:
     ``read`` (what each unit adds to the gates), ``recur`` (what the state
-    adds), ``classes`` and ``members`` (outputs, the last row being the bias)."""
-
-    SHAPES = {"read": (UNITS, 3 * HIDDEN), "recur": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN + 1, CLASSES),
-              "members": (CLASSES, HIDDEN + 1, CLASS_UNITS)}
-
-    def __init__(self, flat: np.ndarray | None = None):
+    adds), ``classes`` and ``members`` (outputs, the last row being the bias).
+    Without weights it starts from random ones."""
+
+    def __init__(self, flat: np.ndarray | None = None, classes: int = LEAST_CLASSES):
+        if flat is not None:  # the number of weights tells that of the classes
+            classes = math.isqrt((len(flat) - 3 * HIDDEN ** 2) // (4 * HIDDEN + 1))
+        self.size = classes
+        shapes = {"read": (classes ** 2, 3 * HIDDEN), "recur": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN + 1, classes),
+                  "members": (classes, HIDDEN + 1, classes)}
         if flat is None:
             rng = np.random.default_rng(11)
-            flat = np.concatenate([rng.normal(0, 0.15, int(np.prod(s))) for s in self.SHAPES.values()])
-        self.flat, at = flat.astype(np.float32), 0
+            flat = np.concatenate([rng.normal(0, 0.15, int(np.prod(s))) for s in shapes.values()])
+        self.flat, at = flat.astype(np.float32, copy=False), 0
         self.parts = {}
-        for name, shape in self.SHAPES.items():
+        for name, shape in shapes.items():
             size = int(np.prod(shape))
             self.parts[name] = self.flat[at:at + size].reshape(shape)
             at += size
@@ -201,8 +215,8 @@ class Network:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Network:
         """An untrained network that gives each unit nearly its frequency."""
-        network = cls()
-        by_class = counts.reshape(CLASSES, CLASS_UNITS) + 0.5
+        network = cls(classes=math.isqrt(len(counts)))
+        by_class = counts.reshape(network.size, network.size) + 0.5
         network.parts["classes"][:] *= 0.2
         network.parts["members"][:] *= 0.2
         network.parts["classes"][-1] = np.log(by_class.sum(1) / by_class.sum())
@@ -217,7 +231,7 @@ class Network:
 
     def log_probabilities(self, states: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Natural log of each unit's probability after its state."""
-        classes, members = np.divmod(units, CLASS_UNITS)
+        classes, members = np.divmod(units, self.size)
         out = self.parts["classes"]
         total = _log_softmax(states @ out[:-1] + out[-1])[np.arange(len(units)), classes]
         for c, rows in _groups(classes):
@@ -236,7 +250,7 @@ class Network:
             state = steps[-1][1]
         states, y = np.concatenate([s[1] for s in steps]), units.ravel()
         ones = np.column_stack([states, np.ones(len(states), np.float32)])
-        classes, members = np.divmod(y, CLASS_UNITS)
+        classes, members = np.divmod(y, self.size)
         out = self.parts["classes"]
         error = -np.exp(_log_softmax(ones @ out))
         error[np.arange(len(y)), classes] += 1
@@ -299,33 +313,34 @@ def train_on(network: Network, stream: np.ndarray, turn: int, rate: float) -> Ne
 def fit_network(blocks: DataFrame, network: Network) -> Network:
     """Train ``network`` on the training documents of all blocks, averaging each round."""
 
-    def run(weights: np.ndarray, turn: int, rate: float):
+    def run(weights: Broadcast, turn: int, rate: float):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network, seen = Network(weights), 0
+            network, seen = Network(weights.value), 0
             for batch in batches:
                 for held, sizes, units in zip(*(c.to_pylist() for c in batch.columns)):
                     sizes = np.frombuffer(sizes, np.int32)
-                    stream = np.frombuffer(units, np.uint8)[np.repeat(~np.array(held, bool), sizes)].astype(np.int64)
+                    stream = np.frombuffer(units, np.uint16)[np.repeat(~np.array(held, bool), sizes)].astype(np.int64)
                     if len(stream):
                         network = train_on(network, stream, turn, rate)
                         seen += len(stream)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([(network.flat.astype(np.float64) * seen).tobytes()]), pa.array([float(seen)])], names=["weights", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([network.flat.tobytes()]), pa.array([float(seen)])], names=["weights", "n"])
         return train
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = 0, 0.0
         for batch in batches:
             for weights, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                total, n = total + np.frombuffer(weights), n + seen
+                total, n = total + seen * np.frombuffer(weights, np.float32).astype(np.float64), n + seen
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], names=["weights", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([(total / n).astype(np.float32).tobytes()]), pa.array([n])], names=["weights", "n"])
 
+    context = blocks.sparkSession.sparkContext
     for i in range(ROUNDS):
-        trained = blocks.select("held", "sizes", "units").mapInArrow(run(network.flat, i, LEARNING_RATE / (1 + i)), "weights binary, n double")
+        trained = blocks.select("held", "sizes", "units").mapInArrow(run(context.broadcast(network.flat), i, LEARNING_RATE / (1 + i)), "weights binary, n double")
         sums = trained.repartition(16).mapInArrow(add, "weights binary, n double").collect()  # 16 rows at most
         if sums:
-            network = Network(sum(np.frombuffer(r.weights) for r in sums) / sum(r.n for r in sums))
+            network = Network(sum(r.n * np.frombuffer(r.weights, np.float32).astype(np.float64) for r in sums) / sum(r.n for r in sums))
     return network
 
 
@@ -338,15 +353,17 @@ def score_units(network: Network, units: np.ndarray, sizes: np.ndarray) -> np.nd
         docs = by_size[i:i + BATCH_DOCUMENTS]
         state, before = np.zeros((len(docs), HIDDEN), np.float32), np.zeros(len(docs), np.int64)
         held: list[tuple[np.ndarray, ...]] = []
+        waiting = 0
         for t in range(sizes[docs[0]]):
             n = int(np.searchsorted(-sizes[docs], -t))  # documents longer than t
             state = network.step(state[:n], before[:n])[0]
             before = units[starts[docs[:n]] + t].astype(np.int64)
             held.append((state, before, docs[:n]))
-            if len(held) == OUTPUT_STEPS or t + 1 == sizes[docs[0]]:
+            waiting += n
+            if waiting >= OUTPUT_TOKENS or t + 1 == sizes[docs[0]]:
                 states, y, which = (np.concatenate(x) for x in zip(*held))
                 total += np.bincount(which, network.log_probabilities(states, y), len(sizes))
-                held = []
+                held, waiting = [], 0
     return total / np.log(10)
 
 
@@ -374,7 +391,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 sizes = np.frombuffer(row["sizes"].as_py(), np.int32).astype(np.int64)
-                scores = score_units(model, np.frombuffer(row["units"].as_py(), np.uint8), sizes)
+                scores = score_units(model, np.frombuffer(row["units"].as_py(), np.uint16), sizes)
                 yield pa.RecordBatch.from_arrays(
                     [row["keys"].values, row["held"].values, pa.array(sizes), row["known"].values, pa.array([units.tokens] * len(sizes), pa.int64()),
                      row["base"].values, pa.array(scores + row["inner"].values.to_numpy(zero_copy_only=False))], names=names)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cauce.llm.gru_lm import ROUNDS, Network, score_documents, windows
+from cauce.llm.gru_lm import ROUNDS, Network, choose_units, score_documents, windows
 from cauce.llm.neighbours import build_index, nearest, usable_vectors
 
 
@@ -62,6 +62,18 @@ def test_training_reads_every_token():
         assert tokens < 400_000 or seen.mean() < 1.05  # a large text is read once
 
 
+def test_frequent_words_are_units_of_their_own(table):
+    rows = [(i, i % 64, 100 + i if i < 1000 else 1 + i % 3, True) for i in range(3000)]
+    units = choose_units(table(rows, "hash long, pool int, total long, first boolean"))
+    assert units.own.tolist() == list(range(1000))
+    assert units.counts.sum() == units.tokens == sum(r[2] for r in rows)
+    hashes, pools, totals = (np.array([r[i] for r in [(-1, 0, 0), *rows]]) for i in range(3))
+    unit, share = units.of_words(hashes, pools, totals)
+    assert len(set(unit[1:1001])) == 1000 and not share[1:1001].any()
+    sums = np.bincount(unit[1001:], 10 ** share[1001:])[units.first_pool:]
+    assert len(sums) == 64 and (sums < 1).all() and (sums > 0.6).all()  # the rest is for new words
+
+
 def test_scores_of_documents(table):
     rng = random.Random(7)
     kinds = [[f"{a}{i}" for i in range(60)] for a in "pq"]

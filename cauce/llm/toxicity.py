@@ -3,7 +3,8 @@
 A support vector machine compares words by a string kernel: the subsequences
 of three letters they share, also with gaps between the letters, each further
 letter spanned lessening the weight. So it recognises an insult with letters
-left out or put in. Digits and signs inside a word are ignored.
+letters left out or put in. Digits and signs inside a word are ignored. Short
+words in a row also count joined together, so that spaces don't hide an insult.
 
 Labels mark documents, not words. Training starts from the letter triples that
 toxic documents have and others lack, takes the most suspicious word of each
@@ -39,6 +40,10 @@ CACHED_WORDS = 1_000_000
 # Words whose letter triples are in memory at once.
 SCORED_WORDS = 20_000
 
+# Short words in a row, and how many of them are joined at most.
+SHORT_WORDS = re.compile(r"(?<!\S)\S{1,2}(?:\s+\S{1,2})+(?!\S)")
+JOINED = 12
+
 LETTERS = 64
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 GAPS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
@@ -48,6 +53,15 @@ def letters(word: str) -> str:
     return NOT_LETTERS.sub("", word.lower())
 
 
+def words_of(text: str) -> set[str]:
+    """The words of a text, and every few short words in a row as one."""
+    found = set(text.split())
+    for run in SHORT_WORDS.findall(text):
+        short = [w for w in run.split() if letters(w)]
+        found.update("".join(short[i:j]) for i in range(len(short)) for j in range(i + 2, min(i + JOINED, len(short)) + 1))
+    return found
+
+
 def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which word, which letter triple and what weight, for every subsequence
     of three letters within ``SPAN``. A word's weights are scaled to the norm
@@ -131,7 +145,7 @@ def train(texts: Iterable[str | None], toxic: Iterable[int]) -> WordScorer:
     """Fit the scorer to labelled texts. With only one kind of label, every
     document gets a probability near that kind's."""
     labelled = dict(zip((t or "" for t in texts), toxic))  # copies count once
-    bags = [[w for w in {letters(r) for r in t.split()} if len(w) > 2] for t in labelled]
+    bags = [[w for w in {letters(r) for r in words_of(t)} if len(w) > 2] for t in labelled]
     y = np.array(list(labelled.values()), bool)
     usable = np.array([bool(b) for b in bags], bool)
     if not (y & usable).any() or not (~y & usable).any():
@@ -188,7 +202,7 @@ class _TextScorer:
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        bags = [set(t.split()) if t else () for t in texts]
+        bags = [words_of(t) if t else () for t in texts]
         new = list(set().union(*bags) - self.known.keys())
         self.known.update(zip(new, self.scorer.words([letters(w) for w in new]).tolist()))
         highest = [max(map(self.known.__getitem__, b), default=self.scorer.bias) for b in bags]

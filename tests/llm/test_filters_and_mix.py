@@ -96,6 +96,15 @@ def test_toxicity_on_held_out_texts_and_altered_insults(table):
     assert altered[:3].min() > altered[3:].max()
 
 
+def test_toxicity_of_spaced_out_insults(table):
+    known = labelled_texts(1, 300)
+    scorer = train([r[1] for r in known], [r[2] for r in known])
+    # Made up for the test, like the insults themselves.
+    texts = ["monitor by z w o c k e l is plain", "monitor q u a d d e l", "zw oc ke l", "monitor by m o n i t o r is plain", "a b c d e f"]
+    rows = score_toxicity(table(list(enumerate(texts)), "doc_id long, text string"), scorer).orderBy("doc_id").collect()
+    assert [r.predicted for r in rows] == [1, 1, 1, 0, 0]
+
+
 def test_toxicity_of_odd_rows(table):
     docs = table([(1, None, "x"), (2, "", "x"), (3, "!!! 12", "x"), (3, "a" * 50_000, "x"), (None, "word", "x")], "doc_id long, text string, SCORE string")
     labels = table([(1, 1), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")

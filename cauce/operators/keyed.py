@@ -60,27 +60,18 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
 
 def upsert_audited(target: DataFrame, batch: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
-                   order: Sequence[str | Column], load_time: str) -> DataFrame:
+                   position: str, load_time: str) -> DataFrame:
     """Last write wins with audit times.
 
     ``batch`` carries a ``load_time`` column (the time of the load that offered
-    the row). ``created_at`` is the first load that wrote the key and
-    ``updated_at`` the last load that offered it, even with an unchanged value.
-    Several loads may be in one batch; values come from the latest one.
+    the row) and the row's ``position`` in its load. ``created_at`` is the first
+    load that offered the key and ``updated_at`` the last one, even with an
+    unchanged value; the value is that of the last load's last position. The
+    table keeps that position, so the result is the same however loads are cut
+    into batches, repeated or reordered.
     """
-    grouped = batch.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), _order_key(order)).alias("_v"),
-        F.min(load_time).alias("_first"),
-        F.max(load_time).alias("_last"),
-    )
-    t = target.alias("t")
-    b = grouped.alias("b")
-    joined = t.join(b, list(keys), "full_outer")
-    newer = F.col("b._last").isNotNull() & (F.col("t.updated_at").isNull() | (F.col("b._last") >= F.col("t.updated_at")))
-    values = [F.when(newer, F.col(f"b._v.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in value_cols]
-    return joined.select(
-        *keys,
-        *values,
-        F.least(F.col("t.created_at"), F.col("b._first")).alias("created_at"),
-        F.greatest(F.col("t.updated_at"), F.col("b._last")).alias("updated_at"),
-    )
+    offered = batch.select(*keys, *value_cols, position, F.col(load_time).alias("created_at"), F.col(load_time).alias("updated_at"))
+    merged = target.select(*offered.columns).unionByName(offered).groupBy(*keys).agg(
+        F.max_by(F.struct(*value_cols, position), F.struct("updated_at", position)).alias("_v"),
+        F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"))
+    return merged.select(*keys, "_v.*", "created_at", "updated_at")

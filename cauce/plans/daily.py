@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from cauce.operators import fund_store
 from cauce.plans.fund_loads import daily_batch, default_as_of, load_fund_batch
 from cauce.plans.market_loads import (current_snapshot, load_deposit_rates, load_fx_history, load_fx_snapshot,
-                                      load_inflation, stored_deposit_rates, stored_inflation)
+                                      load_inflation, stored_deposit_rates, stored_fx_history, stored_inflation)
 from cauce.sources.store import TableStore, new_run_root
-from cauce.sources.tables import FX_HISTORY, read_table
+from cauce.sources.tables import read_table
 
 
 def run_daily(spark: SparkSession, source_dir: str, store: TableStore, as_of: datetime | None = None) -> None:
@@ -42,7 +42,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, as_of: datetime | None =
     run_daily(spark, source_dir, store, as_of)
     tables = {
         "fund_nav": fund_store.stored_history(store),
-        "fx_history": store.read_or_empty("fx_history", FX_HISTORY),
+        "fx_history": stored_fx_history(store),
         "fx_snapshot": current_snapshot(store),
         "inflation": stored_inflation(store),
         "deposit_rates": stored_deposit_rates(store),

@@ -1,6 +1,7 @@
 """Dollar, inflation and deposit-rate loads, and the quote reports built on them.
 
-* Dollar history: first write wins per (day, kind); only new keys are appended.
+* Dollar history: first write wins per (day, kind) by fetch time and position;
+  a row is appended when it is new or comes before the stored one.
 * Current quotes: the latest poll with a loadable entry replaces the snapshot.
 * Inflation: last write wins per day, with created/updated audit times.
 * Deposit rates: last write wins per (bank, day); the table is partitioned by
@@ -20,14 +21,18 @@ from pyspark.sql import types as T
 
 from cauce.operators.feeds import (BANK_NAME_MAX, judge_deposits, judge_fx_history, judge_fx_polls,
                                    judge_inflation)
-from cauce.operators.keyed import first_per_key, last_per_key, new_keys, upsert_audited
+from cauce.operators.keyed import first_per_key, last_per_key, upsert_audited
 from cauce.sources.store import TableStore, new_run_root
 from cauce.sources.tables import DEPOSIT_RATES, FX_HISTORY, FX_POLLS, FX_SNAPSHOT, INFLATION, read_table
 from cauce.functions.text import parse_decimal
 
 FX_COLUMNS = [f.name for f in FX_HISTORY.fields]
 SNAPSHOT_COLUMNS = [f.name for f in FX_SNAPSHOT.fields]
+# Stored dollar rows keep where they came from, and lie in folders by month.
+FX_STORED = T.StructType([*FX_HISTORY.fields, T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("pos", T.IntegerType()),
+                          T.StructField("month", T.StringType())])
 INFLATION_COLUMNS = [f.name for f in INFLATION.fields]
+INFLATION_STORED = T.StructType([*INFLATION.fields, T.StructField("pos", T.IntegerType()), T.StructField("version", T.IntegerType())])
 DEPOSIT_COLUMNS = [f.name for f in DEPOSIT_RATES.fields]
 
 
@@ -46,22 +51,33 @@ def fx_history_table(fx_feed: DataFrame) -> DataFrame:
 
 
 def load_fx_history(store: TableStore, batch: DataFrame, load_id: str) -> None:
-    """Append the batch's new (day, kind) keys; write rejected rows."""
-    judged = judge_fx_history(batch)
+    """Append the batch's rows that come first for their (day, kind), also if a
+    later-fetched one is stored already; write rejected rows. Only the months
+    of the batch are read."""
+    judged = judge_fx_history(batch).withColumn("month", F.date_format("day", "'m'yyyy-MM"))
     rej = judged.where(F.col("reason").isNotNull()).select(
         "fetched_at", "pos", "day", "kind", "compra", "venta", "reason", F.lit(load_id).alias("load_id"))
     store.append_new("fx_history_rejects", rej, ["kind", "fetched_at", "pos"])
-    first = first_per_key(judged.where(F.col("reason").isNull()).select(*FX_COLUMNS, "fetched_at", "pos"),
-                          ["day", "kind"], ["fetched_at", "pos"]).select(*FX_COLUMNS)
-    stored = store.read_or_empty("fx_history", FX_HISTORY)
-    store.append("fx_history", new_keys(stored, first, ["day", "kind"]))
+    fresh = judged.where(F.col("reason").isNull()).select(*FX_STORED.names)
+    months = [r.month for r in fresh.select("month").distinct().collect()]
+    held = store.read_or_empty("fx_history", FX_STORED).where(F.col("month").isin(months)).groupBy("day", "kind").agg(
+        F.min(F.struct("fetched_at", "pos")).alias("held"))
+    first = first_per_key(fresh, ["day", "kind"], ["fetched_at", "pos"]).join(held, ["day", "kind"], "left")
+    first = first.where(F.col("held").isNull() | (F.struct("fetched_at", "pos") < F.col("held")))
+    store.append("fx_history", first.select(*FX_STORED.names), ["month"])
+
+
+def stored_fx_history(store: TableStore) -> DataFrame:
+    """The stored dollar history: of the rows of a (day, kind) the first."""
+    rows = store.read_or_empty("fx_history", FX_STORED).drop("month")
+    return first_per_key(rows, ["day", "kind"], ["fetched_at", "pos"]).select(*FX_COLUMNS)
 
 
 def fx_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every dollar history payload into a fresh history table."""
     store = _store(spark, "fx-history")
     load_fx_history(store, read_table(spark, source_dir, "fx_feed"), "all")
-    return store.read_or_empty("fx_history", FX_HISTORY)
+    return stored_fx_history(store)
 
 
 # --- current quotes --------------------------------------------------------------
@@ -125,13 +141,6 @@ def inflation_rows(inflation_feed: DataFrame) -> DataFrame:
     return last_per_key(ok.select("fetched_at", "day", "pos", "monthly_pct"), ["fetched_at", "day"], ["pos"])
 
 
-def inflation_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored inflation after applying ``batch`` payloads in fetch order."""
-    rows = inflation_rows(batch).withColumn("load_time", F.col("fetched_at"))
-    return upsert_audited(stored, rows, ["day"], ["monthly_pct"], ["fetched_at", "pos"], "load_time").select(
-        *INFLATION_COLUMNS)
-
-
 def inflation_table(inflation_feed: DataFrame) -> DataFrame:
     """Stored inflation from a whole feed, as one aggregate per day: the value
     of the latest payload, created at the first payload that offered the day
@@ -153,14 +162,18 @@ def load_inflation(store: TableStore, batch: DataFrame) -> None:
         return
     versions = store.read("inflation")
     last = 0 if versions is None else versions.agg(F.max("version").alias("v")).first()["v"]
-    merged = inflation_merge(stored_inflation(store), batch)
+    merged = upsert_audited(_inflation_version(store), inflation_rows(batch), ["day"], ["monthly_pct"], "pos", "fetched_at")
     store.append("inflation", merged.withColumn("version", F.lit(last + 1)).coalesce(1))
 
 
+def _inflation_version(store: TableStore) -> DataFrame:
+    versions = store.read_or_empty("inflation", INFLATION_STORED)
+    return versions.where(F.col("version") == versions.agg(F.max("version")).scalar())
+
+
 def stored_inflation(store: TableStore) -> DataFrame:
     """The latest version of the stored inflation table."""
-    versions = store.read_or_empty("inflation", T.StructType([*INFLATION.fields, T.StructField("version", T.IntegerType())]))
-    return versions.where(F.col("version") == versions.agg(F.max("version")).scalar()).drop("version")
+    return _inflation_version(store).select(*INFLATION_COLUMNS)
 
 
 def inflation_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,10 +208,10 @@ def load_deposit_rates(store: TableStore, batch: DataFrame, load_id: str) -> Non
         "fetched_at", "pos", "bank", "reason", F.lit(load_id).alias("load_id"))
     store.append_new("deposit_rejects", rej, ["fetched_at", "pos"])
     fresh = deposit_rows(batch).withColumn("month", F.date_format("day", "'m'yyyy-MM"))
-    stored = store.current("deposit_rates", "month")
+    months = [r.month for r in fresh.select("month").distinct().collect()]
+    stored = store.current("deposit_rates", "month", fresh.schema, months)
     if stored is not None:
-        months = fresh.select("month").distinct()
-        fresh = fresh.unionByName(stored.join(months, "month", "left_semi").select(*fresh.columns))
+        fresh = fresh.unionByName(stored.select(*fresh.columns))
     merged = last_per_key(fresh, ["bank", "day"], ["src_fetched_at", "src_pos"])
     store.replace_partitions("deposit_rates", merged, "month")
 

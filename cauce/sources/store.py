@@ -63,10 +63,12 @@ class TableStore:
             raise
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        df = self.read(name)
+        """The table's ``schema`` columns. Files written before a column was
+        added give null for it."""
+        df = self.read(name, schema)
         if df is None:
             return self.spark.createDataFrame([], schema)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df.select(*schema.names)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
@@ -100,20 +102,44 @@ class TableStore:
         if rows:
             self.append(versions, self.spark.createDataFrame(rows, "part string, version string, turn int").coalesce(1))
 
-    def current(self, name: str, part: str, schema: str | None = None) -> DataFrame | None:
-        """The latest version of each partition of a table written with
-        :meth:`replace_partitions`; None when it holds nothing. With a
-        ``schema`` no file is opened to infer it."""
+    def _latest(self, name: str) -> dict[str, str]:
+        """The current version of each partition that holds rows."""
         listed = self.read(f"{name}_versions")
         if listed is None:
-            return None
+            return {}
         latest = listed.groupBy("part").agg(F.max_by("version", "turn").alias("version")).where("version is not null")
-        paths = [f"{self.path(name)}/version={r.version}/{part}={r.part}" for r in latest.collect()]
+        return {r.part: r.version for r in latest.collect()}
+
+    def current(self, name: str, part: str, schema: str | T.StructType | None = None,
+                parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The latest version of each partition of a table written with
+        :meth:`replace_partitions`, or of the partitions named in ``parts``;
+        None when there is none. With a ``schema`` no file is opened to infer
+        it, and files written before a column was added give null for it."""
+        latest = self._latest(name)
+        paths = [f"{self.path(name)}/version={v}/{part}={p}" for p, v in latest.items() if parts is None or p in parts]
         if not paths:
             return None
         reader = self.spark.read.option("basePath", self.path(name))
         return (reader if schema is None else reader.schema(schema)).parquet(*paths).drop("version")
 
+    def parts_without(self, name: str, part: str, column: str) -> list[str]:
+        """Partitions whose current files lack ``column``. One file of each
+        current version is opened."""
+        latest = self._latest(name)
+        lacking = {v for v in set(latest.values()) if column not in self.read(f"{name}/version={v}").columns}
+        return sorted(p for p, v in latest.items() if v in lacking)
+
+    def superseded_versions(self, name: str) -> list[str]:
+        """Version folders that hold no current partition. Readers that began
+        before the latest write may still use them; once those have ended, the
+        folders can be deleted."""
+        listed = self.read(f"{name}_versions")
+        if listed is None:
+            return []
+        written = {r.version for r in listed.where("version is not null").select("version").distinct().collect()}
+        return sorted(f"{self.path(name)}/version={v}" for v in written - set(self._latest(name).values()))
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))
 

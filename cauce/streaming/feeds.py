@@ -15,9 +15,10 @@ from cauce.operators import fund_store
 from cauce.plans.fund_loads import FUND_FEED_STREAM_SQL, load_fund_batch
 from cauce.plans.market_loads import (DEPOSIT_RATES_LOAD_SQL, FX_HISTORY_LOAD_SQL, FX_SNAPSHOT_LOAD_SQL,
                                       INFLATION_LOAD_SQL, current_snapshot, load_deposit_rates, load_fx_history,
-                                      load_fx_snapshot, load_inflation, stored_deposit_rates, stored_inflation)
+                                      load_fx_snapshot, load_inflation, stored_deposit_rates,
+                                      stored_fx_history, stored_inflation)
 from cauce.sources.store import TableStore, materialize, new_run_root
-from cauce.sources.tables import FX_HISTORY, read_table
+from cauce.sources.tables import read_table
 from cauce.streaming.loads import landing_of, run_load
 
 
@@ -48,7 +49,7 @@ def fx_history_stream(spark: SparkSession, source_dir: str, landing: str | None
     """Continuous dollar history load, first write wins, restartable."""
     root = root or new_run_root(spark, "fx-history-stream")
     store = _run(spark, "fx_feed", landing or landing_of(source_dir, "fx_feed"), root, _apply_fx_history)
-    return store.read_or_empty("fx_history", FX_HISTORY)
+    return stored_fx_history(store)
 
 
 def fx_snapshot_stream(spark: SparkSession, source_dir: str, landing: str | None = None,

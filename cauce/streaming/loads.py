@@ -6,9 +6,8 @@ with the feed's declared schema, and applies every micro-batch with the same
 set-based policy as the batch load (``foreachBatch``). Progress lives in the
 stream's checkpoint, so a stopped stream resumes where it left off. Every
 policy is idempotent: a micro-batch that is re-run after a failure, or a payload
-delivered twice, leaves the same rows. Payloads may arrive late or in any order,
-except for dollar history, where a stored row stays even if an earlier-fetched
-payload arrives later.
+delivered twice, leaves the same rows. Payloads may arrive late, in parts or in
+any order.
 
 No watermark is used: backfilled payloads must still be applied, and the
 state lives in the stored tables, not in the stream.

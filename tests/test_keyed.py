@@ -37,17 +37,20 @@ def test_upsert_last_write_wins(spark):
 
 def test_upsert_audited_times(spark):
     t1, t2 = T0, T0 + dt.timedelta(days=30)
-    target = spark.createDataFrame([("m", 2.0, t1, t1)], "day string, pct double, created_at timestamp_ntz, "
-                                                          "updated_at timestamp_ntz")
+    target = spark.createDataFrame([("m", 2.0, 3, t1, t1)], "day string, pct double, pos int, created_at timestamp_ntz, "
+                                                             "updated_at timestamp_ntz")
     batch = spark.createDataFrame([("m", 2.0, t2, 0), ("n", 3.0, t2, 1)],
                                   "day string, pct double, load_time timestamp_ntz, pos int")
-    out = {r.day: r for r in upsert_audited(target, batch, ["day"], ["pct"], ["load_time", "pos"], "load_time")
+    out = {r.day: r for r in upsert_audited(target, batch, ["day"], ["pct"], "pos", "load_time")
            .collect()}
     assert out["m"].created_at == t1 and out["m"].updated_at == t2  # unchanged value still refreshes the time
     assert out["n"].created_at == t2 and out["n"].pct == 3.0
     earlier = t1 - dt.timedelta(days=30)
     old = spark.createDataFrame([("m", 9.0, earlier, 0)], "day string, pct double, load_time timestamp_ntz, pos int")
-    stale = {r.day: r for r in upsert_audited(target, old, ["day"], ["pct"], ["load_time", "pos"], "load_time")
+    stale = {r.day: r for r in upsert_audited(target, old, ["day"], ["pct"], "pos", "load_time")
              .collect()}
     # A late re-delivery of an older payload changes neither the value nor the update time.
     assert stale["m"].pct == 2.0 and stale["m"].updated_at == t1 and stale["m"].created_at == earlier
+    # Part of the stored load again: the last position still counts.
+    part = spark.createDataFrame([("m", 1.0, t1, 2)], "day string, pct double, load_time timestamp_ntz, pos int")
+    assert upsert_audited(target, part, ["day"], ["pct"], "pos", "load_time").first().pct == 2.0

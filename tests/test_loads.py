@@ -238,3 +238,37 @@ def test_a_stopped_write_leaves_the_stored_rows(spark, scratch_dir):
     assert {(r.part, r.n) for r in store.current("t", "part").collect()} == {("a", 1), ("b", 2)}
     store.replace_partitions("t", spark.createDataFrame([("a", 3)], "part string, n int"), "part", ["b"])
     assert {(r.part, r.n) for r in store.current("t", "part").collect()} == {("a", 3)}
+
+
+def test_payloads_cut_across_batches_give_the_whole_feeds_tables(spark, scratch_dir):
+    # Made-up payloads that list a day twice; parts arrive last first and repeatedly.
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    fetched = dt.datetime(2025, 2, 1, 9)
+    quotes = [("blue", fetched, 0, "2025-01-02", "90", "100"), ("blue", fetched, 5, "2025-01-02", "190", "200"),
+              ("blue", fetched - dt.timedelta(days=1), 7, "2025-01-03", "80", "85"), ("blue", fetched, 6, "2025-01-03", "81", "86")]
+    rows = lambda *r: spark.createDataFrame(list(r), "kind string, fetched_at timestamp_ntz, pos int, fecha string, compra string, venta string")
+    for i in (1, 0, 1, 3, 2):
+        market_loads.load_fx_history(store, rows(quotes[i]), f"part{i}")
+    assert {str(r.day): int(r.ask) for r in market_loads.stored_fx_history(store).collect()} == {"2025-01-02": 100, "2025-01-03": 85}
+    months = [(fetched, 0, "2025-01-31", "1.00"), (fetched, 1, "2025-01-31", "2.00")]
+    figures = lambda *r: spark.createDataFrame(list(r), "fetched_at timestamp_ntz, pos int, fecha string, valor string")
+    for part in (months, months[:1]):
+        market_loads.load_inflation(store, figures(*part))
+    assert [float(r.monthly_pct) for r in market_loads.stored_inflation(store).collect()] == [2.0]
+
+
+def test_daily_loads_read_only_their_months(spark, small_dir, scratch_dir):
+    from test_plans import plan_text
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    deposits = read_table(spark, small_dir, "deposit_feed")
+    market_loads.load_deposit_rates(store, deposits, "all")
+    text = plan_text(store.current("deposit_rates", "month", parts=["m2025-03"]))
+    assert "m2025-03" in text and "m2025-04" not in text
+
+
+def test_files_without_a_column_read_as_null(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    store.append("t", spark.createDataFrame([(1,)], "a int"))
+    store.append("t", spark.createDataFrame([(2, "x")], "a int, b string"))
+    found = store.read_or_empty("t", spark.createDataFrame([], "a int, b string").schema)
+    assert sorted((r.a, r.b) for r in found.collect()) == [(1, None), (2, "x")]

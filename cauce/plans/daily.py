@@ -27,7 +27,7 @@ def run_daily(spark: SparkSession, source_dir: str, store: TableStore, as_of: da
     feed = read_table(spark, source_dir, "fund_feed")
     cut = F.lit(as_of).cast("timestamp_ntz") if as_of else default_as_of(feed)
     fetched = F.col("fetched_at") <= cut
-    load_fund_batch(store, daily_batch(feed, cut), read_table(spark, source_dir, "wallet_rules"), "daily")
+    load_fund_batch(store, daily_batch(feed, cut), read_table(spark, source_dir, "wallet_rules"), f"daily {as_of or datetime.now():%Y-%m-%d}")
     load_fx_history(store, read_table(spark, source_dir, "fx_feed").where(fetched), "daily")
     load_fx_snapshot(store, read_table(spark, source_dir, "fx_polls").where(F.col("loaded_at") <= cut))
     load_inflation(store, read_table(spark, source_dir, "inflation_feed").where(fetched))

@@ -119,17 +119,16 @@ def load_fund_batch(store: TableStore, batch: DataFrame, rules: DataFrame, load_
 
     Matches elements to wallets and logs each wallet's choice, rejected ones
     with their reason; adds a row to ``fund_load_counts`` with what the batch
-    offered, added and found stored; adds new fund-days and refreshes the
-    yields that depend on them. Returns the counts, ``new_rows`` and the
+    offered, added and found stored, unless ``load_id`` has one (a repeated
+    load); adds new fund-days and refreshes the yields that depend on them. Returns the counts, ``new_rows`` and the
     ``months`` rewritten.
     """
     judged = materialize(matched(batch, rules), "fund-batch")
     months = fund_store.months_in(judged, "req_day")
-    stored = fund_store.stored_rows(store)
-    counts = materialize(load_counts(stored.where(F.col("month").isin(months)), judged).withColumns(
+    counts = materialize(load_counts(fund_store.stored_rows(store, months), judged).withColumns(
         {"load_id": F.lit(load_id), "loaded_at": F.current_timestamp()}), "fund-counts")
-    store.append("fund_load_counts", counts)
-    changes, rewritten = fund_store.apply_choices(store, judged, stored, months)
+    store.append_new("fund_load_counts", counts, ["load_id"])
+    changes, rewritten = fund_store.apply_choices(store, judged, months)
     report = counts.drop("load_id", "loaded_at").first().asDict()
     return report | {"new_rows": changes.where("held is null").count(), "months": rewritten}
 
@@ -155,8 +154,7 @@ def fund_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark, "fund-rebuild")
     fund_store.log_choices(store, matched(_feed(spark, source_dir), _rules(spark, source_dir)))
     first = fund_store.first_candidates(candidates(fund_store.stored_choices(store)))
-    rebuilt = fund_store.with_yields(first.withColumn("month", fund_store.month_of("day")))
-    store.replace_partitions("fund_nav", rebuilt, "month")
+    fund_store.write_months(store, first.withColumn("month", fund_store.month_of("day")))
     return fund_store.stored_history(store)
 
 

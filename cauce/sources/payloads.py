@@ -13,7 +13,7 @@ landing folders of any size are read in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,18 @@ def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+def _elements(element_fields: T.StructType) -> Column:
+    """The array in ``body``; null if there is none, as in an error message."""
+    parsed = F.from_json(F.col("body"), T.ArrayType(_as_text(element_fields)))
+    return F.when(F.ltrim(F.col("body")).startswith("["), parsed)
+
+
+def read_payload_files(spark: SparkSession, path: str, folders: str | None = None) -> DataFrame:
     """One row per landed file: its folder columns, ``source_file``,
-    ``landed_at`` (the file's modification time) and the raw ``body``."""
-    raw = spark.read.option("wholetext", True).text(path)
+    ``landed_at`` (the file's modification time) and the raw ``body``. The
+    folder columns' types are inferred unless ``folders`` declares them."""
+    reader = spark.read.option("wholetext", True)
+    raw = (reader if folders is None else reader.schema(f"value string, {folders}")).text(path)
     folders = [c for c in raw.columns if c != "value"]
     return raw.select(*folders, F.col("_metadata.file_path").alias("source_file"),
                       F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -33,11 +41,12 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payload_status(files: DataFrame, element_fields: T.StructType) -> DataFrame:
-    """Per landed file: ``ok``, ``empty`` (an empty array) or ``malformed``
-    (not a JSON array of objects), with the element count."""
-    arr = F.from_json(F.col("body"), T.ArrayType(_as_text(element_fields)))
+    """Per landed file its folder columns, ``source_file``, the element count
+    and ``status``: ``ok``, ``empty`` (an empty array) or ``malformed`` (not a
+    JSON array of objects)."""
+    arr = _elements(element_fields)
     return files.select(
-        "source_file",
+        *[c for c in files.columns if c != "body"],
         F.when(arr.isNull(), F.lit("malformed")).when(F.size(arr) == 0, F.lit("empty")).otherwise(F.lit("ok"))
         .alias("status"),
         F.coalesce(F.size(arr), F.lit(0)).alias("elements"))
@@ -47,7 +56,7 @@ def explode_payloads(files: DataFrame, element_fields: T.StructType) -> DataFram
     """One row per array element: the file's columns (without the body),
     ``pos`` (0-based position in the array) and the element's fields as text.
     Empty and malformed files give no rows."""
-    arr = F.from_json(F.col("body"), T.ArrayType(_as_text(element_fields)))
+    arr = _elements(element_fields)
     keep = [c for c in files.columns if c != "body"]
     return (files.select(*keep, F.posexplode(arr).alias("pos", "_e"))
             .select(*keep, F.col("pos").cast("int").alias("pos"), "_e.*"))

@@ -100,3 +100,21 @@ def trailing_window(panel: DataFrame, days: int | Column, groups: Sequence[str]
         return panel.where(F.col("day") >= F.date_sub(panel.agg(F.max("day")).scalar(), days))
     last = F.max("day").over(Window.partitionBy(*groups))
     return panel.withColumn("_hi", last).where(F.col("day") >= F.date_sub(F.col("_hi"), days)).drop("_hi")
+
+
+def join_asof(left: DataFrame, right: DataFrame, by: Sequence[str] = (), on: str = "day", forward: bool = False) -> DataFrame:
+    """``left`` with the other columns of the latest ``right`` row of the same
+    ``by`` dated on or before the left row (``forward``: of the earliest one on or
+    after it); null where there is none.
+
+    Both sides are sorted together and the last row seen is carried along, so
+    there is neither a calendar nor a pairing of dates. One task reads one
+    ``by`` key, so ``by`` should be a series of bounded length. Of right rows
+    with equal dates any may be taken.
+    """
+    held = F.struct(*[c for c in right.columns if c not in (*by, on)])
+    right = right.select(*by, on, held.alias("_held"), F.lit(False).alias("_asks"))
+    both = left.withColumn("_asks", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    order = Window.partitionBy(*by).orderBy(F.col(on).desc() if forward else F.col(on), "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    carried = both.withColumn("_held", F.last("_held", ignorenulls=True).over(order)).where("_asks")
+    return carried.select(*left.columns, "_held.*")

@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cauce.operators.align import trailing_window
+from cauce.operators.align import join_asof, trailing_window
 from cauce.operators.inflation import daily_index_own_month
 
 INFLATION = "inflation"
@@ -83,6 +83,44 @@ def window_ends(obs: DataFrame, inflation: DataFrame, windows: Sequence[int]) ->
         "_w.days", "asset_class", "series", "_w.first_day", F.lit(last).cast("date").alias("last_day"), "_w.n_rows", "_w._v0", "_v1")
 
 
+def month_end_windows(obs: DataFrame, days: int) -> DataFrame:
+    """For every month end ``until`` of the observed calendar, the panel that
+    only rows up to it would form: its first date ``start``, and the trailing
+    window's ``first_day`` and ``last_day``. All inputs here number the dates of
+    the calendar or the series."""
+    dates = obs.select("day").distinct()
+    span = dates.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    until = span.where("lo is not null").select(_months(F.col("lo"), F.col("hi")).alias("day")).select(F.last_day("day").alias("until"), F.last_day("day").alias("day"))
+    begun = obs.groupBy("asset_class", "series").agg(F.min("day").alias("day")).select("day").distinct().withColumn("start", F.col("day"))
+    found = join_asof(join_asof(until, dates.withColumn("last_day", F.col("day"))), begun)
+    found = found.withColumn("day", F.greatest("start", F.date_sub("last_day", days)))
+    return join_asof(found, dates.withColumn("first_day", F.col("day")), forward=True).drop("day")
+
+
+def _months(lo: Column, hi: Column) -> Column:
+    """A row for each month from that of ``lo`` to that of ``hi``: its first day."""
+    return F.explode(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("interval 1 month")))
+
+
+def month_end_returns(obs: DataFrame, inflation: DataFrame, days: int) -> DataFrame:
+    """The returns of :func:`period_returns` as of every month end ``until``:
+    each from rows dated up to it alone, though one pass carries every series'
+    last value to all the dates that are needed. Rows: series x months."""
+    windows = month_end_windows(obs, days)
+    last = F.lit(obs.agg(F.max("day")).scalar())
+    series = obs.groupBy("asset_class", "series").agg(F.min("day").alias("_lo"))
+    asked = series.select("asset_class", "series", _months(F.col("_lo"), last).alias("until")).withColumn("until", F.last_day("until"))
+    asked = asked.join(windows.drop("start"), "until")
+    ends = F.explode(F.array("first_day", "last_day")).alias("day")
+    values = join_asof(asked.select("*", ends), obs.select("asset_class", "series", "day", "value"), ["asset_class", "series"])
+    index = daily_index_own_month(inflation, windows.select("until", F.col("start").alias("lo"), F.col("last_day").alias("hi")), ["until"])
+    index = index.select("until", "day", F.col("index").alias("value")).join(windows.drop("start"), "until").select(
+        F.lit(INFLATION).alias("asset_class"), F.lit(INFLATION).alias("series"), "until", "first_day", "last_day", "day", "value")
+    at = lambda day: F.max(F.when(F.col("day") == F.col(day), F.col("value")))
+    keys = ["until", "asset_class", "series", "first_day", "last_day"]
+    return returns_of_ends(values.unionByName(index).groupBy(*keys).agg(at("first_day").alias("_v0"), at("last_day").alias("_v1")), ["until"])
+
+
 def _class_rank() -> Column:
     expr = F.lit(len(CLASS_ORDER))
     for name, rank in CLASS_ORDER.items():
@@ -90,13 +128,13 @@ def _class_rank() -> Column:
     return expr
 
 
-def kpi_summary(returns: DataFrame, kind: str) -> DataFrame:
-    """One row: inflation's return, the chosen dollar's (0 if absent), the
+def kpi_summary(returns: DataFrame, kind: str, groups: Sequence[str] = ()) -> DataFrame:
+    """One row (per group): inflation's return, the chosen dollar's (0 if absent), the
     best non-inflation series (ties: funds before dollars, then name) and
     whether it beat inflation strictly."""
     best_key = F.when(~_is_inflation() & F.col("return_pct").isNotNull(),
                       F.struct((-F.col("return_pct")).alias("r"), _class_rank().alias("c"), F.col("series").alias("s")))
-    agg = returns.agg(
+    agg = returns.groupBy(*groups).agg(
         F.max(F.when(_is_inflation(), F.col("return_pct"))).alias("inflation_pct"),
         F.max(F.when((F.col("asset_class") == "fx") & (F.col("series") == kind), F.col("return_pct"))).alias("_d"),
         F.min_by(F.struct("asset_class", "series", "return_pct"), best_key).alias("_b"),
@@ -104,7 +142,7 @@ def kpi_summary(returns: DataFrame, kind: str) -> DataFrame:
     dollar = F.coalesce(F.col("_d"), F.lit(0.0))
     best_gap = F.col("_b.return_pct") - F.col("inflation_pct")
     return agg.select(
-        "inflation_pct", F.lit(kind).alias("dollar_kind"), dollar.alias("dollar_pct"),
+        *groups, "inflation_pct", F.lit(kind).alias("dollar_kind"), dollar.alias("dollar_pct"),
         (dollar - F.col("inflation_pct")).alias("dollar_gap"),
         F.col("_b.asset_class").alias("best_class"), F.col("_b.series").alias("best_series"),
         F.col("_b.return_pct").alias("best_pct"), best_gap.alias("best_gap"),

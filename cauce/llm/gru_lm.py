@@ -39,9 +39,13 @@ POOLS = 64
 # Occurrences from which a word has a unit of its own, if there is room.
 OWN_FROM = 100
 HIDDEN = 32
-# Truncated backpropagation: parallel streams, tokens in a window, rounds that
+# Truncated backpropagation: parallel streams (more in a block of many tokens,
+# so that a step learns from more of them), tokens in a window, rounds that
 # average the weights, and the least steps per block and round.
-LANES, WINDOW, ROUNDS, MIN_STEPS = 64, 32, 3, 60
+LEAST_LANES, MOST_LANES, LANE_TOKENS = 64, 256, 10_000
+WINDOW, ROUNDS, MIN_STEPS = 32, 3, 60
+# Trained copies of the weights that one task averages.
+AVERAGED = 16
 MAX_EPOCHS = 8
 LEARNING_RATE = 0.01
 # Documents scored together, and tokens in an output pass.
@@ -288,10 +292,11 @@ def windows(tokens: int, turn: int) -> Iterator[np.ndarray]:
     rounds follow on each other and together reach every position; a short
     stream is read again for MIN_STEPS, but MAX_EPOCHS times a round at most,
     or it would be learned by heart."""
-    whole = -(-tokens // (LANES * WINDOW * ROUNDS))
-    whole += whole * WINDOW * ROUNDS * LANES < tokens + LANES  # lanes differ by a token
-    steps = max(whole, min(MIN_STEPS, 1 + MAX_EPOCHS * tokens // (LANES * WINDOW)))
-    lanes = np.linspace(0, tokens, LANES, endpoint=False).astype(np.int64)
+    count = max(LEAST_LANES, min(MOST_LANES, tokens // LANE_TOKENS))
+    whole = -(-tokens // (count * WINDOW * ROUNDS))
+    whole += whole * WINDOW * ROUNDS * count < tokens + count  # lanes differ by a token
+    steps = max(whole, min(MIN_STEPS, 1 + MAX_EPOCHS * tokens // (count * WINDOW)))
+    lanes = np.linspace(0, tokens, count, endpoint=False).astype(np.int64)
     for i in range(turn * steps, (turn + 1) * steps):
         yield (lanes + i * WINDOW + np.arange(WINDOW)[:, None]) % tokens
 
@@ -300,9 +305,10 @@ def train_on(network: Network, stream: np.ndarray, turn: int, rate: float) -> Ne
     """Adam steps over one round's windows of ``stream``, documents end to end,
     read in parallel lanes that keep their states from window to window."""
     flat = network.flat.copy()
-    first, second, state = np.zeros_like(flat), np.zeros_like(flat), np.zeros((LANES, HIDDEN), np.float32)
+    first, second, state = np.zeros_like(flat), np.zeros_like(flat), None
     before = np.concatenate([[0], stream[:-1]])
     for i, window in enumerate(windows(len(stream), turn), 1):
+        state = np.zeros((window.shape[1], HIDDEN), np.float32) if state is None else state
         state, slope = Network(flat).gradient(state, before[window], stream[window])
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
@@ -335,10 +341,14 @@ def fit_network(blocks: DataFrame, network: Network) -> Network:
         if n:
             yield pa.RecordBatch.from_arrays([pa.array([(total / n).astype(np.float32).tobytes()]), pa.array([n])], names=["weights", "n"])
 
-    context = blocks.sparkSession.sparkContext
+    context, tasks = blocks.sparkSession.sparkContext, blocks.count()  # at most one per block
     for i in range(ROUNDS):
         trained = blocks.select("held", "sizes", "units").mapInArrow(run(context.broadcast(network.flat), i, LEARNING_RATE / (1 + i)), "weights binary, n double")
-        sums = trained.repartition(16).mapInArrow(add, "weights binary, n double").collect()  # 16 rows at most
+        copies = tasks
+        while copies > 1:  # each task adds up few copies, level by level
+            copies = -(-copies // AVERAGED)
+            trained = trained.repartition(copies).mapInArrow(add, "weights binary, n double")
+        sums = trained.collect()  # one row
         if sums:
             network = Network(sum(r.n * np.frombuffer(r.weights, np.float32).astype(np.float64) for r in sums) / sum(r.n for r in sums))
     return network

@@ -306,10 +306,10 @@ def train_on(network: Network, stream: np.ndarray, turn: int, rate: float) -> Ne
     read in parallel lanes that keep their states from window to window."""
     flat = network.flat.copy()
     first, second, state = np.zeros_like(flat), np.zeros_like(flat), None
-    before = np.concatenate([[0], stream[:-1]])
+    before = np.concatenate([np.zeros(1, stream.dtype), stream[:-1]])
     for i, window in enumerate(windows(len(stream), turn), 1):
         state = np.zeros((window.shape[1], HIDDEN), np.float32) if state is None else state
-        state, slope = Network(flat).gradient(state, before[window], stream[window])
+        state, slope = Network(flat).gradient(state, before[window].astype(np.int64), stream[window].astype(np.int64))
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
         flat += rate / (1 - 0.9 ** i) * first / (np.sqrt(second / (1 - 0.99 ** i)) + 1e-6)
@@ -325,7 +325,7 @@ def fit_network(blocks: DataFrame, network: Network) -> Network:
             for batch in batches:
                 for held, sizes, units in zip(*(c.to_pylist() for c in batch.columns)):
                     sizes = np.frombuffer(sizes, np.int32)
-                    stream = np.frombuffer(units, np.uint16)[np.repeat(~np.array(held, bool), sizes)].astype(np.int64)
+                    stream = np.frombuffer(units, np.uint16)[np.repeat(~np.array(held, bool), sizes)]
                     if len(stream):
                         network = train_on(network, stream, turn, rate)
                         seen += len(stream)

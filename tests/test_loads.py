@@ -150,15 +150,16 @@ def test_fund_stream_out_of_order_equals_whole_feed(spark, small_dir, scratch_di
     assert not problems, "\n".join(problems)
 
 
-def test_ngram_matching_equals_broadcast_matching(spark, small_dir):
+def test_indexed_matching_equals_testing_every_pattern(spark, small_dir):
     feed = read_table(spark, small_dir, "fund_feed").select("payload_id", "req_day", "fetched_at", "pos", "fondo")
     rules = read_table(spark, small_dir, "wallet_rules")
-    # Extra made-up rules: a one-letter pattern, an empty pattern and a pattern longer than the n-gram.
-    extra = spark.createDataFrame([("Short", 9, "z"), ("Any", 10, ""), ("Long", 11, "ahorro plus - clase a")],
+    # Extra made-up rules: short and empty patterns, a long one, and many with a common beginning that match nothing.
+    extra = spark.createDataFrame([("Short", 9, "z"), ("Any", 10, ""), ("Two", 11, "ro"), ("Long", 12, "ahorro plus - clase a"), ("None", 13, "zzqq"),
+                                   *[("Many", 14, f"ahorro {i}") for i in range(50)]],
                                   "wallet string, wallet_order long, pattern string")
     rules = rules.unionByName(extra)
     broadcast = match_first_by_pattern(feed, rules)
-    shuffled = match_first_by_pattern(feed, rules, max_broadcast_rows=0)
+    shuffled = match_first_by_pattern(feed, rules, max_tested=0)
     assert _same_rows(broadcast, shuffled)
 
 

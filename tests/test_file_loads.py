@@ -4,7 +4,8 @@ import json
 import os
 
 from cauce.operators import fund_store
-from cauce.plans.file_loads import load_fund_files
+from cauce.plans import market_loads
+from cauce.plans.file_loads import load_fund_files, load_market_files
 from cauce.sources.store import TableStore
 
 NAV = ("wallet string, fund string, day date, nav decimal(18,6), aum decimal(20,2), horizon string")
@@ -66,3 +67,30 @@ def test_daily_load_reads_ends_instead_of_old_months(spark, scratch_dir):
     store.parts_without = files
     found = {str(r.day): r.yield_pct for r in fund_store.stored_rows(store, ["m2025-01"]).collect()}
     assert abs(found["2025-01-02"] - ((110 / 100) ** (365 / 3) - 1) * 100) < 1e-6 * found["2025-01-02"] and found["2025-01-03"] is not None
+
+
+def test_market_files_load_once_and_report(spark, scratch_dir):
+    store, landing = TableStore(spark, f"{scratch_dir}/tables"), f"{scratch_dir}/landing"
+
+    def land(folder, body):
+        os.makedirs(f"{landing}/{folder}")
+        with open(f"{landing}/{folder}/body.json", "w", encoding="utf-8") as file:
+            file.write(json.dumps(body))
+
+    quote = {"fecha": "2025-01-02", "compra": "90", "venta": "100"}
+    land("fx_feed/kind=blue/fetched_at=2025-01-10 09%3A00%3A00", [quote, quote | {"fecha": "2025-01-03"}, quote | {"fecha": "2025-02-31"}])
+    land("fx_feed/kind=blue/fetched_at=2025-01-11 09%3A00%3A00", [quote, quote | {"fecha": "2025-01-04"}])
+    land("fx_polls/loaded_at=2025-01-11 09%3A00%3A00", [{"nombre": "Blue", "compra": "90", "venta": "100"}, {"nombre": "Oficial"}])
+    land("inflation_feed/fetched_at=2025-02-01 09%3A00%3A00", [{"fecha": "2025-01-31", "valor": "2.2"}])
+    land("inflation_feed/fetched_at=2025-03-01 09%3A00%3A00", [{"fecha": "2025-01-31", "valor": "2.3"}, {"fecha": "2025-02-28", "valor": "2.4"}])
+    land("deposit_feed/fetched_at=2025-01-10 09%3A00%3A00", [{"entidad": "BANK", "tnaClientes": "0.3", "tnaNoClientes": "0.2"}])
+    land("deposit_feed/fetched_at=2025-01-10 18%3A00%3A00", {"detail": "busy"})
+    load = lambda: sorted((r.feed, r.fetched_at.month, r.fetched_at.day, r.elements, r.added, r.updated) for r in load_market_files(store, landing).collect())
+    assert load() == [("deposit_feed", 1, 10, 0, 0, 0), ("deposit_feed", 1, 10, 1, 1, 0), ("fx_feed", 1, 10, 3, 2, 0), ("fx_feed", 1, 11, 2, 1, 0),
+                      ("fx_polls", 1, 11, 2, 1, 0), ("inflation_feed", 2, 1, 1, 1, 0), ("inflation_feed", 3, 1, 2, 1, 1)]
+    tables = lambda: [sorted(map(str, t.collect())) for t in (market_loads.stored_fx_history(store), market_loads.current_snapshot(store),
+                                                             market_loads.stored_inflation(store), market_loads.stored_deposit_rates(store))]
+    before = tables()
+    assert [len(t) for t in before] == [3, 1, 2, 1]
+    assert sum(r[4] for r in load() if r[0] != "fx_polls") == 0 and tables() == before
+    assert store.read("unreadable_files").count() == 1

@@ -77,5 +77,6 @@ def test_fund_load_reads_only_its_months(spark, small_dir, scratch_dir):
 
     store = TableStore(spark, scratch_dir)
     fund_store.initialize(store, read_table(spark, small_dir, "fund_nav"))
-    text = plan_text(fund_store.stored_rows(store, ["m2025-12"]))
-    assert "PartitionFilters: [isnotnull(month" in text and "m2025-12" in text.split("PartitionFilters:")[1].split("\n")[0]
+    files = fund_store.stored_rows(store, ["m2025-12"]).inputFiles()
+    assert files and all("month=m2025-12" in f for f in files)
+    assert fund_store.stored_rows(store).select("month").distinct().count() > 1

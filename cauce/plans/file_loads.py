@@ -50,7 +50,7 @@ def load_fund_files(store: TableStore, landing: str, rules: DataFrame) -> DataFr
     the wallets whose element was ``accepted`` or ``rejected``, and the
     fund-days it ``added``.
     """
-    files = read_payload_files(store.spark, landing, FUND_FOLDERS)
+    files = materialize(read_payload_files(store.spark, landing, FUND_FOLDERS), "fund-bodies")  # many small files, opened once
     status = materialize(payload_status(files, FUND_ELEMENT), "fund-files")
     set_unreadable_aside(store, status)
     fund_store.add_missing_yields(store)
@@ -122,7 +122,7 @@ def load_market_files(store: TableStore, landing: str) -> DataFrame:
     """
     reports = []
     for feed, (folders, element) in MARKET_FILES.items():
-        files = read_payload_files(store.spark, f"{landing}/{feed}", folders)
+        files = materialize(read_payload_files(store.spark, f"{landing}/{feed}", folders), "market-bodies")
         status = materialize(payload_status(files, element), "market-files")
         set_unreadable_aside(store, status)
         counts = _LOADS[feed](store, materialize(explode_payloads(files, element).drop("source_file", "landed_at"), "market-batch"))

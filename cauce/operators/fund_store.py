@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cauce.operators.fund_feed import CANDIDATE_ORDER, candidates
 from cauce.operators.history import fund_yields

@@ -41,11 +41,11 @@ OWN_FROM = 100
 HIDDEN = 32
 # Truncated backpropagation: parallel streams, tokens in a window, rounds that
 # average the weights, and the least steps per block and round.
-LANES, WINDOW, ROUNDS, MIN_STEPS = 64, 32, 3, 60
+LANES, WINDOW, ROUNDS, MIN_STEPS = 128, 32, 3, 30
 MAX_EPOCHS = 8
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.02
 # Documents scored together, and tokens in an output pass.
-BATCH_DOCUMENTS, OUTPUT_TOKENS = 1024, 32_768
+BATCH_DOCUMENTS, OUTPUT_TOKENS = 1024, 8192
 END = b"\n"  # no word holds white space
 
 BLOCKS = "block string, keys array<{key}>, held array<boolean>, sizes binary, tokens binary, hashes binary, pools binary, counts binary"
@@ -178,16 +178,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Of values within +-40; what lies beyond counts as that."""
+    x = np.exp(np.clip(x, -40, 40))
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x
 
 
-def _groups(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class that occurs, with the rows that have it."""
-    order = np.argsort(classes, kind="stable")
-    found, starts = np.unique(classes[order], return_index=True)
-    return zip(found.tolist(), np.split(order, starts[1:]))
+def _sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``values``, the distinct ones and where each starts."""
+    order = np.argsort(values, kind="stable")
+    return order, *np.unique(values[order], return_index=True)
 
 
 class Network:
@@ -223,64 +224,84 @@ class Network:
         network.parts["members"][:, -1] = np.log(by_class / by_class.sum(1, keepdims=True))
         return network
 
-    def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        own, old = self.parts["read"][before], state @ self.parts["recur"]
-        keep, reset = np.split(_sigmoid(own[:, :2 * HIDDEN] + old[:, :2 * HIDDEN]), 2, axis=1)
-        new = np.tanh(own[:, 2 * HIDDEN:] + reset * old[:, 2 * HIDDEN:])
-        return new + keep * (state - new), keep, reset, new, old[:, 2 * HIDDEN:]
+    def step(self, state: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state from the last one and the units' rows of ``read``,
+        and what it came from. A column is a lane."""
+        old = self.parts["recur"].T @ state
+        gates = _sigmoid(own[:2 * HIDDEN] + old[:2 * HIDDEN])
+        keep, reset, drive = gates[:HIDDEN], gates[HIDDEN:], old[2 * HIDDEN:]
+        new = np.tanh(own[2 * HIDDEN:] + reset * drive)
+        return new + keep * (state - new), keep, reset, new, drive
+
+    def members(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], np.ndarray]:
+        """Probabilities of the units of each state's own class, sorted by
+        class: the order, the rows of each class and the probabilities."""
+        order, found, starts = _sorted_runs(classes)
+        rows = [(c, slice(a, b)) for c, a, b in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)])]
+        states, out = states[order], np.empty((len(order), self.size), np.float32)
+        for c, own in rows:
+            np.matmul(states[own], self.parts["members"][c], out=out[own])
+        return order, rows, _softmax(out)
 
     def log_probabilities(self, states: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Natural log of each unit's probability after its state."""
         classes, members = np.divmod(units, self.size)
-        out = self.parts["classes"]
-        total = _log_softmax(states @ out[:-1] + out[-1])[np.arange(len(units)), classes]
-        for c, rows in _groups(classes):
-            own = self.parts["members"][c]
-            total[rows] += _log_softmax(states[rows] @ own[:-1] + own[-1])[np.arange(len(rows)), members[rows]]
-        return total
-
-    def gradient(self, state: np.ndarray, before: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backpropagation through one window (steps x lanes); the last state
-        and the gradient of the mean log probability."""
-        grown = Network(np.zeros_like(self.flat))
-        g, steps = grown.parts, []
-        for x in before:
-            state = state * (x != 0)[:, None]  # a new document
-            steps.append((state, *self.step(state, x)))
-            state = steps[-1][1]
-        states, y = np.concatenate([s[1] for s in steps]), units.ravel()
+        every = np.arange(len(units))
         ones = np.column_stack([states, np.ones(len(states), np.float32)])
-        classes, members = np.divmod(y, self.size)
-        out = self.parts["classes"]
-        error = -np.exp(_log_softmax(ones @ out))
-        error[np.arange(len(y)), classes] += 1
-        g["classes"][:] = ones.T @ error
-        above = error @ out[:-1].T
-        for c, rows in _groups(classes):
-            own, x = self.parts["members"][c], ones[rows]
-            error = -np.exp(_log_softmax(x @ own))
-            error[np.arange(len(rows)), members[rows]] += 1
-            g["members"][c] = x.T @ error
-            above[rows] += error @ own[:-1].T
-        above = above.reshape(*units.shape, HIDDEN)
-        later, recur = np.zeros_like(state), self.parts["recur"].T.copy()
-        read = np.empty((*units.shape, 3 * HIDDEN), np.float32)
-        inward = np.empty_like(read)
+        total = _softmax(ones @ self.parts["classes"])[every, classes]
+        order, _, within = self.members(ones, classes)
+        total[order] *= within[every, members[order]]
+        return np.log(np.maximum(total, np.finfo(np.float32).tiny))
+
+    def gradient(self, state: np.ndarray, before: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Backpropagation through one window (steps x lanes): the last state,
+        then the gradient of the mean log probability as the units read, the
+        slopes of their rows of ``read`` and those of all other weights."""
+        steps = []
+        read = np.ascontiguousarray(self.parts["read"][before].transpose(0, 2, 1))
+        same = (before != 0).astype(np.float32)[:, None]  # else a new document
+        for own, kept in zip(read, same):
+            state = state * kept
+            steps.append((state, *self.step(state, own)))
+            state = steps[-1][1]
+        old, states, keep, reset, new, drive = map(np.stack, zip(*steps))  # steps x weights x lanes
+        n, every = units.size, np.arange(units.size)
+        rest = np.zeros(len(self.flat) - self.parts["read"].size, np.float32)
+        recur, classes, members = np.split(rest, np.cumsum([self.parts[x].size for x in ("recur", "classes")]))
+
+        ones = np.column_stack([states.transpose(0, 2, 1).reshape(n, HIDDEN), np.ones(n, np.float32)])
+        of_class, member = np.divmod(units.ravel(), self.size)
+        error = -_softmax(ones @ self.parts["classes"])
+        error[every, of_class] += 1
+        classes[:] = (ones.T @ error).ravel()
+        above = error @ self.parts["classes"][:-1].T
+        order, rows, within = self.members(ones, of_class)
+        error = np.negative(within, out=within)
+        error[every, member[order]] += 1
+        ones, back, members = ones[order], np.empty_like(above), members.reshape(self.parts["members"].shape)
+        for c, own in rows:
+            np.matmul(ones[own].T, error[own], out=members[c])
+            np.matmul(error[own], self.parts["members"][c, :-1].T, out=back[own])
+        above[order] += back
+
+        # How the inputs of the two gates and of the new state move the state.
+        moved = np.empty((len(steps), 3, *state.shape), np.float32)
+        moved[:, 0] = (old - new) * keep * (1 - keep)
+        moved[:, 2] = (1 - keep) * (1 - new * new)
+        moved[:, 1] = moved[:, 2] * drive * reset * (1 - reset)
+        inward = moved.copy()
+        inward[:, 2] *= reset
+        above = np.ascontiguousarray(above.reshape(*units.shape, HIDDEN).transpose(0, 2, 1))
+        later = np.zeros_like(state)
         for t in reversed(range(len(steps))):
-            old, _, keep, reset, new, drive = steps[t]
-            down = above[t] + later
-            d_new = down * (1 - keep) * (1 - new * new)
-            read[t, :, :HIDDEN] = down * (old - new) * keep * (1 - keep)
-            read[t, :, HIDDEN:2 * HIDDEN] = d_new * drive * reset * (1 - reset)
-            read[t, :, 2 * HIDDEN:] = d_new
-            inward[t] = read[t]
-            inward[t, :, 2 * HIDDEN:] *= reset
-            later = (down * keep + inward[t] @ recur) * (before[t] != 0)[:, None]
-        g["recur"][:] = np.concatenate([s[0] for s in steps]).T @ inward.reshape(len(y), -1)
-        order = np.argsort(before, axis=None, kind="stable")
-        found, starts = np.unique(before.ravel()[order], return_index=True)
-        g["read"][found] = np.add.reduceat(read.reshape(len(y), -1)[order], starts)
-        return state, grown.flat / np.float32(len(y))
+            above[t] += later
+            inward[t] *= above[t]
+            later = (above[t] * keep[t] + self.parts["recur"] @ inward[t].reshape(3 * HIDDEN, -1)) * same[t]
+        recur[:] = np.matmul(old, inward.reshape(len(steps), 3 * HIDDEN, -1).transpose(0, 2, 1)).sum(0).ravel()
+        moved *= above[:, None]
+        moved = moved.reshape(len(steps), 3 * HIDDEN, -1).transpose(0, 2, 1).reshape(n, -1)
+        order, found, starts = _sorted_runs(before.ravel())
+        return state, found, np.add.reduceat(moved[order], starts) / np.float32(n), rest / np.float32(n)
 
 
 def windows(tokens: int, turn: int) -> Iterator[np.ndarray]:
@@ -298,16 +319,22 @@ def windows(tokens: int, turn: int) -> Iterator[np.ndarray]:
 
 def train_on(network: Network, stream: np.ndarray, turn: int, rate: float) -> Network:
     """Adam steps over one round's windows of ``stream``, documents end to end,
-    read in parallel lanes that keep their states from window to window."""
-    flat = network.flat.copy()
-    first, second, state = np.zeros_like(flat), np.zeros_like(flat), np.zeros((LANES, HIDDEN), np.float32)
+    read in parallel lanes that keep their states from window to window. Of
+    ``read``, a step changes only the rows of units that its window has."""
+    network = Network(network.flat.copy())
+    read = network.parts["read"]
+    weights = read, network.flat[read.size:]
+    moments = [(np.zeros_like(x), np.zeros_like(x)) for x in weights]
+    state = np.zeros((HIDDEN, LANES), np.float32)
     before = np.concatenate([np.zeros(1, stream.dtype), stream[:-1]])
     for i, window in enumerate(windows(len(stream), turn), 1):
-        state, slope = Network(flat).gradient(state, before[window].astype(np.int64), stream[window].astype(np.int64))
-        first += 0.1 * (slope - first)
-        second += 0.01 * (slope * slope - second)
-        flat += rate / (1 - 0.9 ** i) * first / (np.sqrt(second / (1 - 0.99 ** i)) + 1e-6)
-    return Network(flat)
+        state, units, *slopes = network.gradient(state, before[window].astype(np.int64), stream[window].astype(np.int64))
+        for values, (first, second), rows, slope in zip(weights, moments, (units, slice(None)), slopes):
+            mean = first[rows] + 0.1 * (slope - first[rows])
+            square = second[rows] + 0.01 * (slope * slope - second[rows])
+            first[rows], second[rows] = mean, square
+            values[rows] += rate / (1 - 0.9 ** i) * mean / (np.sqrt(square / (1 - 0.99 ** i)) + 1e-6)
+    return network
 
 
 def fit_network(blocks: DataFrame, network: Network) -> Network:
@@ -351,14 +378,14 @@ def score_units(network: Network, units: np.ndarray, sizes: np.ndarray) -> np.nd
     by_size = np.argsort(-sizes, kind="stable")
     for i in range(0, len(sizes), BATCH_DOCUMENTS):
         docs = by_size[i:i + BATCH_DOCUMENTS]
-        state, before = np.zeros((len(docs), HIDDEN), np.float32), np.zeros(len(docs), np.int64)
+        state, before = np.zeros((HIDDEN, len(docs)), np.float32), np.zeros(len(docs), np.int64)
         held: list[tuple[np.ndarray, ...]] = []
         waiting = 0
         for t in range(sizes[docs[0]]):
             n = int(np.searchsorted(-sizes[docs], -t))  # documents longer than t
-            state = network.step(state[:n], before[:n])[0]
+            state = network.step(state[:, :n], network.parts["read"][before[:n]].T)[0]
             before = units[starts[docs[:n]] + t].astype(np.int64)
-            held.append((state, before, docs[:n]))
+            held.append((state.T, before, docs[:n]))
             waiting += n
             if waiting >= OUTPUT_TOKENS or t + 1 == sizes[docs[0]]:
                 states, y, which = (np.concatenate(x) for x in zip(*held))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cauce.llm.gru_lm import ROUNDS, Network, choose_units, score_documents, windows
+from cauce.llm.gru_lm import ROUNDS, Network, choose_units, score_documents, score_units, windows
 from cauce.llm.neighbours import build_index, nearest, usable_vectors
 
 
@@ -39,19 +39,47 @@ def test_gradient_equals_finite_differences():
     before[2] = 0
 
     def value(weights):
-        network, state, total = Network(weights), np.zeros((4, 32), np.float32), 0.0
+        network, state, total = Network(weights), np.zeros((32, 4), np.float32), 0.0
         for x, y in zip(before, units):
-            state = network.step(state * (x != 0)[:, None], x)[0]
-            total += network.log_probabilities(state, y).sum()
+            state = network.step(state * (x != 0), network.parts["read"][x].T)[0]
+            total += network.log_probabilities(state.T, y).sum()
         return total / units.size
 
-    slope = Network(flat).gradient(np.zeros((4, 32), np.float32), before, units)[1]
+    _, read, rows, rest = Network(flat).gradient(np.zeros((32, 4), np.float32), before, units)
+    slope = np.zeros_like(flat)
+    slope[:256 * 96].reshape(256, 96)[read] = rows
+    slope[256 * 96:] = rest
     for i in np.argsort(-np.abs(slope))[::40][:12]:
         step = np.zeros_like(flat)
         step[i] = 0.01
         assert abs((value(flat + step) - value(flat - step)) / 0.02 - slope[i]) < 2e-3
 
 
+def test_score_equals_a_plain_evaluation():
+    """Documents scored together against one at a time, word by word."""
+    rng = np.random.default_rng(3)
+    network = Network.from_counts(rng.integers(0, 50, 256).astype(float))
+    network.flat[:] += rng.normal(0, 0.3, len(network.flat)).astype(np.float32)
+    read, recur, classes, members = (network.parts[x].astype(float) for x in ("read", "recur", "classes", "members"))
+    sizes = np.array([3, 1, 40, 7, 1, 12])
+    units = rng.integers(1, 256, sizes.sum()).astype(np.uint16)
+    units[np.cumsum(sizes) - 1] = 0
+    expected, at = [], 0
+    for size in sizes:
+        state, before, total = np.zeros(32), 0, 0.0
+        for unit in units[at:at + size].tolist():
+            own, old = np.split(read[before], 3), np.split(state @ recur, 3)
+            keep, reset = (1 / (1 + np.exp(-own[i] - old[i])) for i in (0, 1))
+            state = keep * state + (1 - keep) * np.tanh(own[2] + reset * old[2])
+            for table, chosen in ((classes, unit // 16), (members[unit // 16], unit % 16)):
+                out = np.exp(np.append(state, 1) @ table)
+                total += math.log10(out[chosen] / out.sum())
+            before = unit
+        expected.append(total)
+        at += size
+    assert np.allclose(score_units(network, units, sizes), expected, rtol=1e-4)
+
+
 def test_training_reads_every_token():
     for tokens in (1, 63, 5000, 6143, 6145, 400_001, 3_000_000):
         seen = np.zeros(tokens, int)

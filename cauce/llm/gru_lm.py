@@ -53,6 +53,11 @@ UNIT_BLOCKS = ("block string, keys array<{key}>, held array<boolean>, sizes bina
                "inner array<double>")
 
 
+def _one_binary(values: np.ndarray) -> pa.Array:
+    """A column of one row that holds the bytes of ``values``, not copied."""
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, values.nbytes], np.int32)), pa.py_buffer(values)])
+
+
 def pack(rows: DataFrame, key: str) -> DataFrame:
     """Blocks of documents as positions in the block's own list of words, with
     each word's hash, pool and count in the block's training documents."""
@@ -67,14 +72,20 @@ def pack(rows: DataFrame, key: str) -> DataFrame:
                 words.append(END)
                 parts.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.int32, len(words)))
             sizes = np.fromiter(map(len, parts), np.int32, len(parts))
-            tokens = np.concatenate(parts)
-            learn = ~np.repeat(np.array(held.to_pylist(), bool), sizes)
-            columns = [sizes, tokens, np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place)),
-                       np.fromiter((zlib.crc32(w[-2:]) % POOLS for w in place), np.uint8, len(place)),
-                       np.bincount(tokens[learn], minlength=len(place)).astype(np.int32)]
-            name = xxhash.xxh3_128_hexdigest(b"".join(x.tobytes() for x in columns) + repr(keys.to_pylist()).encode())
+            counts = np.zeros(len(place), np.int32)
+            for part, out in zip(parts, held.to_pylist()):
+                if not out:
+                    np.add.at(counts, part, 1)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place))
+            pools = np.fromiter((zlib.crc32(w[-2:]) % POOLS for w in place), np.uint8, len(place))
+            del place  # a block has millions of tokens, so each copy counts
+            columns = [sizes, np.concatenate(parts), hashes, pools, counts]
+            del parts
+            name = xxhash.xxh3_128(repr(keys.to_pylist()).encode())
+            for column in columns:
+                name.update(column)
             lists = [pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), x) for x in (keys, held)]
-            yield pa.RecordBatch.from_arrays([pa.array([name]), *lists, *[pa.array([x.tobytes()], pa.binary()) for x in columns]],
+            yield pa.RecordBatch.from_arrays([pa.array([name.hexdigest()]), *lists, *map(_one_binary, columns)],
                                              names=["block", "keys", "held", "sizes", "tokens", "hashes", "pools", "counts"])
 
     kind = rows.schema[key].dataType.simpleString()
@@ -157,14 +168,15 @@ def to_units(blocks: DataFrame, words: DataFrame, units: Units) -> DataFrame:
         totals = np.zeros(right.num_rows, np.int64)
         totals[right["place"].to_numpy()] = right["total"].to_numpy()
         found = {name: [] for name in ("units", "known", "base", "inner")}
-        for sizes, tokens, hashes, pools in zip(*(left[c].to_pylist() for c in ("sizes", "tokens", "hashes", "pools"))):
-            tokens, sizes = np.frombuffer(tokens, np.int32), np.frombuffer(sizes, np.int32)
-            starts = np.cumsum(sizes) - sizes
-            unit, inner = units.of_words(np.frombuffer(hashes, np.int64), np.frombuffer(pools, np.uint8).astype(np.int64), totals)
+        for sizes, tokens, hashes, pools in zip(*(left[c] for c in ("sizes", "tokens", "hashes", "pools"))):
+            sizes, tokens, hashes, pools = (np.frombuffer(x.as_buffer(), kind) for x, kind in (
+                (sizes, np.int32), (tokens, np.int32), (hashes, np.int64), (pools, np.uint8)))
+            documents = np.split(tokens, np.cumsum(sizes)[:-1])
+            unit, inner = units.of_words(hashes, pools.astype(np.int64), totals)
             base = np.log10((totals + 0.5) / (units.tokens + 0.5 * (units.words + 1)))
-            found["units"].append(unit[tokens].tobytes())
+            found["units"].append(b"".join(unit[d].tobytes() for d in documents))
             for name, values in (("known", (totals > 0).astype(np.int64)), ("base", base), ("inner", inner)):
-                found[name].append(np.add.reduceat(values[tokens], starts))
+                found[name].append(np.fromiter((values[d].sum() for d in documents), values.dtype, len(documents)))
         return left.select(["block", "keys", "held", "sizes"]).append_column("units", pa.array(found["units"], pa.binary())).append_column(
             "known", pa.array(found["known"], pa.list_(pa.int64()))).append_column(
             "base", pa.array(found["base"], pa.list_(pa.float64()))).append_column("inner", pa.array(found["inner"], pa.list_(pa.float64())))

@@ -25,9 +25,10 @@ NEIGHBOURS = 20
 # Links of a point on the upper levels; twice as many on the lowest.
 LINKS = 16
 # Candidates kept in sight while building and while searching.
-BUILD_WIDTH, SEARCH_WIDTH = 48, 64
-# At least so many shards, and more beyond so many vectors each.
-SHARDS, SHARD_ROWS = 12, 100_000
+BUILD_WIDTH, SEARCH_WIDTH = 48, 128
+# At least so many shards, and more beyond so many vectors each: the larger a
+# graph, the more of the nearest points a search of this width misses.
+SHARDS, SHARD_ROWS = 12, 20_000
 # Queries searched together, and points added together.
 BATCH, WAVE = 512, 2000
 # Queries that meet a shard's graph in one group.

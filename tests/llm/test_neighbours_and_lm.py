@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cauce.llm.gru_lm import ROUNDS, Network, choose_units, score_documents, score_units, windows
-from cauce.llm.neighbours import build_index, nearest, usable_vectors
+from cauce.llm.neighbours import build_graph, build_index, nearest, search_graph, usable_vectors
 
 
 def test_neighbours_against_brute_force(table):
@@ -32,6 +32,17 @@ def test_neighbours_against_brute_force(table):
     assert nearest(build_index(usable.where("false")), usable.where("false")).count() == 0
 
 
+def test_recall_in_a_large_graph():
+    rng = np.random.default_rng(2)
+    points = (rng.normal(size=(8500, 12)) @ rng.normal(size=(12, 32)) + 0.5 * rng.normal(size=(8500, 32))).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points, queries = points[:8000], points[8000:]
+    order, links = build_graph(points, 0)
+    found = order[search_graph(points[order], links, queries)[:, :20]]
+    best = np.argsort(-queries @ points.T, 1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(best, found)]) >= 0.95
+
+
 def test_gradient_equals_finite_differences():
     rng = np.random.default_rng(1)
     flat = rng.normal(0, 0.3, Network().flat.size).astype(np.float32)

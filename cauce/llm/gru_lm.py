@@ -186,21 +186,39 @@ def to_units(blocks: DataFrame, words: DataFrame, units: Units) -> DataFrame:
         run, UNIT_BLOCKS.format(key=kind))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Of values within +-40; what lies beyond counts as that."""
-    x = np.exp(np.clip(x, -40, 40))
-    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
-    return x
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In place, those of values within +-40 (what lies beyond counts as that),
+    and the sum of each row."""
+    np.exp(np.clip(x, -40, 40, out=x), out=x)
+    return x, x @ np.ones(x.shape[1], x.dtype)
 
 
 def _sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts ``values``, the distinct ones and where each starts."""
-    order = np.argsort(values, kind="stable")
-    return order, *np.unique(values[order], return_index=True)
+    order = np.argsort(values.astype(np.uint16), kind="stable")  # units fit, and short numbers sort faster
+    values = values[order]
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return order, values[starts], starts
+
+
+def _runs_of_classes(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts by class, and the rows of each class in it."""
+    order, found, starts = _sorted_runs(classes)
+    return order, [(c, slice(a, b)) for c, a, b in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)])]
+
+
+def _sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the runs of ``rows`` that begin at ``starts``: long runs one by
+    one, short ones together, a row of each at a time."""
+    sizes = np.diff(starts, append=len(rows))
+    sums = rows[starts]
+    for i in np.flatnonzero(sizes > 8):
+        np.add.reduce(rows[starts[i]:starts[i] + sizes[i]], axis=0, out=sums[i])
+    short = np.flatnonzero((sizes > 1) & (sizes <= 8))
+    for i in range(1, 8):
+        short = short[sizes[short] > i]
+        sums[short] += rows[starts[short] + i]
+    return sums
 
 
 class Network:
@@ -238,82 +256,116 @@ class Network:
 
     def step(self, state: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state from the last one and the units' rows of ``read``,
-        and what it came from. A column is a lane."""
-        old = self.parts["recur"].T @ state
-        gates = _sigmoid(own[:2 * HIDDEN] + old[:2 * HIDDEN])
-        keep, reset, drive = gates[:HIDDEN], gates[HIDDEN:], old[2 * HIDDEN:]
-        new = np.tanh(own[2 * HIDDEN:] + reset * drive)
-        return new + keep * (state - new), keep, reset, new, drive
-
-    def members(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], np.ndarray]:
-        """Probabilities of the units of each state's own class, sorted by
-        class: the order, the rows of each class and the probabilities."""
-        order, found, starts = _sorted_runs(classes)
-        rows = [(c, slice(a, b)) for c, a, b in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)])]
-        states, out = states[order], np.empty((len(order), self.size), np.float32)
-        for c, own in rows:
-            np.matmul(states[own], self.parts["members"][c], out=out[own])
-        return order, rows, _softmax(out)
+        and what it came from. A column is a lane; it is fastest if a lane's
+        values lie together in memory."""
+        state, own = state.T, own.T.reshape(-1, 3, HIDDEN).transpose(1, 0, 2)
+        old = np.matmul(state, self.parts["recur"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2))
+        gates, drive = old[:2], old[2]
+        gates += own[:2]
+        gates *= 0.5  # a sigmoid is a scaled tanh
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        keep, reset = gates
+        new = reset * drive
+        new += own[2]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after.T, keep.T, reset.T, new.T, drive.T
+
+    def members(self, ones: np.ndarray, runs: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """Exponentials for the units of each state's own class, and their sums.
+        ``runs`` tells the rows of each class."""
+        out = np.empty((len(ones), self.size), np.float32)
+        for c, own in runs:
+            np.matmul(ones[own], self.parts["members"][c], out=out[own])
+        return _exponentials(out)
 
     def log_probabilities(self, states: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Natural log of each unit's probability after its state."""
         classes, members = np.divmod(units, self.size)
+        order, runs = _runs_of_classes(classes)
         every = np.arange(len(units))
-        ones = np.column_stack([states, np.ones(len(states), np.float32)])
-        total = _softmax(ones @ self.parts["classes"])[every, classes]
-        order, _, within = self.members(ones, classes)
-        total[order] *= within[every, members[order]]
-        return np.log(np.maximum(total, np.finfo(np.float32).tiny))
+        ones = np.ones((len(units), HIDDEN + 1), np.float32)
+        ones[:, :-1] = states[order]
+        out, sums = _exponentials(ones @ self.parts["classes"])
+        total = out[every, classes[order]] / sums
+        out, sums = self.members(ones, runs)
+        total *= out[every, members[order]] / sums
+        logs = np.empty_like(total)
+        logs[order] = np.log(np.maximum(total, np.finfo(np.float32).tiny))
+        return logs
 
     def gradient(self, state: np.ndarray, before: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Backpropagation through one window (steps x lanes): the last state,
         then the gradient of the mean log probability as the units read, the
         slopes of their rows of ``read`` and those of all other weights."""
-        steps = []
-        read = np.ascontiguousarray(self.parts["read"][before].transpose(0, 2, 1))
-        same = (before != 0).astype(np.float32)[:, None]  # else a new document
-        for own, kept in zip(read, same):
-            state = state * kept
-            steps.append((state, *self.step(state, own)))
-            state = steps[-1][1]
-        old, states, keep, reset, new, drive = map(np.stack, zip(*steps))  # steps x weights x lanes
         n, every = units.size, np.arange(units.size)
+        same = (before != 0).astype(np.float32)[..., None]  # else a new document
+        # Steps x lanes x weights: states before and after each step, and how
+        # the inputs of the two gates and of the new state move the latter.
+        old, states = np.empty((2, *units.shape, HIDDEN), np.float32)
+        moved = np.empty((len(units), 3, units.shape[1], HIDDEN), np.float32)
+        gates = []
+        for t, read in enumerate(before):
+            last = np.multiply(state.T, same[t], out=old[t])
+            state, *parts = self.step(last.T, self.parts["read"].take(read, axis=0).T)
+            keep, reset, new, drive = (x.T for x in parts)
+            states[t] = state.T
+            gates.append((keep, reset))
+            by_keep, by_reset, by_new = moved[t]
+            left = 1 - keep
+            np.subtract(states[t], new, out=by_keep)
+            by_keep *= left
+            np.multiply(new, new, out=by_new)
+            np.subtract(1, by_new, out=by_new)
+            by_new *= left
+            np.subtract(1, reset, out=by_reset)
+            by_reset *= reset
+            by_reset *= drive
+            by_reset *= by_new
         rest = np.zeros(len(self.flat) - self.parts["read"].size, np.float32)
         recur, classes, members = np.split(rest, np.cumsum([self.parts[x].size for x in ("recur", "classes")]))
 
-        ones = np.column_stack([states.transpose(0, 2, 1).reshape(n, HIDDEN), np.ones(n, np.float32)])
+        # Outputs, sorted by class.
         of_class, member = np.divmod(units.ravel(), self.size)
-        error = -_softmax(ones @ self.parts["classes"])
-        error[every, of_class] += 1
-        classes[:] = (ones.T @ error).ravel()
-        above = error @ self.parts["classes"][:-1].T
-        order, rows, within = self.members(ones, of_class)
-        error = np.negative(within, out=within)
+        order, runs = _runs_of_classes(of_class)
+        ones = np.ones((n, HIDDEN + 1), np.float32)
+        ones[:, :-1] = states.reshape(n, HIDDEN)[order]
+        error, sums = _exponentials(ones @ self.parts["classes"])
+        error *= (-1 / sums)[:, None]
+        error[every, of_class[order]] += 1
+        np.matmul(ones.T, error, out=classes.reshape(HIDDEN + 1, -1))
+        back = error @ self.parts["classes"][:-1].T
+        error, sums = self.members(ones, runs)
+        error *= (-1 / sums)[:, None]
         error[every, member[order]] += 1
-        ones, back, members = ones[order], np.empty_like(above), members.reshape(self.parts["members"].shape)
-        for c, own in rows:
+        members, above = members.reshape(self.parts["members"].shape), np.empty_like(back)
+        for c, own in runs:
             np.matmul(ones[own].T, error[own], out=members[c])
-            np.matmul(error[own], self.parts["members"][c, :-1].T, out=back[own])
-        above[order] += back
-
-        # How the inputs of the two gates and of the new state move the state.
-        moved = np.empty((len(steps), 3, *state.shape), np.float32)
-        moved[:, 0] = (old - new) * keep * (1 - keep)
-        moved[:, 2] = (1 - keep) * (1 - new * new)
-        moved[:, 1] = moved[:, 2] * drive * reset * (1 - reset)
-        inward = moved.copy()
-        inward[:, 2] *= reset
-        above = np.ascontiguousarray(above.reshape(*units.shape, HIDDEN).transpose(0, 2, 1))
-        later = np.zeros_like(state)
-        for t in reversed(range(len(steps))):
-            above[t] += later
-            inward[t] *= above[t]
-            later = (above[t] * keep[t] + self.parts["recur"] @ inward[t].reshape(3 * HIDDEN, -1)) * same[t]
-        recur[:] = np.matmul(old, inward.reshape(len(steps), 3 * HIDDEN, -1).transpose(0, 2, 1)).sum(0).ravel()
-        moved *= above[:, None]
-        moved = moved.reshape(len(steps), 3 * HIDDEN, -1).transpose(0, 2, 1).reshape(n, -1)
+            np.matmul(error[own], self.parts["members"][c, :-1].T, out=above[own])
+        back += above
+        above[order] = back
+        above = above.reshape(*units.shape, HIDDEN)
+
+        inward, slopes = np.empty((2, *units.shape, 3, HIDDEN), np.float32)
+        later = np.zeros_like(above[0])
+        for t in reversed(range(len(units))):
+            keep, reset = gates[t]
+            later += above[t]
+            moved[t] *= later
+            slopes[t] = moved[t].transpose(1, 0, 2)
+            inward[t, :, :2] = slopes[t, :, :2]
+            np.multiply(moved[t, 2], reset, out=inward[t, :, 2])
+            later *= keep
+            later += inward[t].reshape(-1, 3 * HIDDEN) @ self.parts["recur"].T
+            later *= same[t]
+        np.matmul(old.reshape(n, HIDDEN).T, inward.reshape(n, -1), out=recur.reshape(HIDDEN, -1))
         order, found, starts = _sorted_runs(before.ravel())
-        return state, found, np.add.reduceat(moved[order], starts) / np.float32(n), rest / np.float32(n)
+        rest /= np.float32(n)
+        return state, found, _sum_runs(slopes.reshape(n, -1)[order], starts) / np.float32(n), rest
 
 
 def windows(tokens: int, turn: int) -> Iterator[np.ndarray]:
@@ -342,10 +394,21 @@ def train_on(network: Network, stream: np.ndarray, turn: int, rate: float) -> Ne
     for i, window in enumerate(windows(len(stream), turn), 1):
         state, units, *slopes = network.gradient(state, before[window].astype(np.int64), stream[window].astype(np.int64))
         for values, (first, second), rows, slope in zip(weights, moments, (units, slice(None)), slopes):
-            mean = first[rows] + 0.1 * (slope - first[rows])
-            square = second[rows] + 0.01 * (slope * slope - second[rows])
-            first[rows], second[rows] = mean, square
-            values[rows] += rate / (1 - 0.9 ** i) * mean / (np.sqrt(square / (1 - 0.99 ** i)) + 1e-6)
+            mean, square = first[rows], second[rows]  # copies for some rows, else the moments themselves
+            mean *= 0.9
+            mean += 0.1 * slope
+            slope *= slope
+            slope *= 0.01
+            square *= 0.99
+            square += slope
+            if rows is units:
+                first[rows], second[rows] = mean, square
+            change = np.sqrt(square, out=slope)
+            change *= 1 / math.sqrt(1 - 0.99 ** i)
+            change += 1e-6
+            np.divide(mean, change, out=change)
+            change *= rate / (1 - 0.9 ** i)
+            values[rows] += change
     return network
 
 
@@ -392,10 +455,10 @@ def score_units(network: Network, units: np.ndarray, sizes: np.ndarray) -> np.nd
         docs = by_size[i:i + BATCH_DOCUMENTS]
         state, before = np.zeros((HIDDEN, len(docs)), np.float32), np.zeros(len(docs), np.int64)
         held: list[tuple[np.ndarray, ...]] = []
-        waiting = 0
+        waiting, lengths = 0, -sizes[docs]
         for t in range(sizes[docs[0]]):
-            n = int(np.searchsorted(-sizes[docs], -t))  # documents longer than t
-            state = network.step(state[:, :n], network.parts["read"][before[:n]].T)[0]
+            n = int(np.searchsorted(lengths, -t))  # documents longer than t
+            state = network.step(state[:, :n], network.parts["read"].take(before[:n], axis=0).T)[0]
             before = units[starts[docs[:n]] + t].astype(np.int64)
             held.append((state.T, before, docs[:n]))
             waiting += n

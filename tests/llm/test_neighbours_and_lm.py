@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cauce.llm.gru_lm import ROUNDS, Network, choose_units, score_documents, score_units, windows
+from cauce.llm.gru_lm import ROUNDS, Network, _sorted_runs, _sum_runs, choose_units, score_documents, score_units, windows
 from cauce.llm.neighbours import build_graph, build_index, nearest, search_graph, usable_vectors
 
 
@@ -66,6 +66,18 @@ def test_gradient_equals_finite_differences():
         assert abs((value(flat + step) - value(flat - step)) / 0.02 - slope[i]) < 2e-3
 
 
+def test_slopes_of_a_unit_are_summed_over_all_its_places():
+    rng = np.random.default_rng(4)
+    units = np.concatenate([np.repeat([7, 4095], [300, 9]), rng.integers(0, 4096, 2000), np.repeat(np.arange(8), np.arange(1, 9))])
+    rng.shuffle(units)
+    slopes = rng.normal(size=(len(units), 5))
+    expected = np.zeros((4096, 5))
+    np.add.at(expected, units, slopes)
+    order, found, starts = _sorted_runs(units)
+    assert found.tolist() == sorted(set(units.tolist()))
+    assert np.allclose(_sum_runs(slopes[order], starts), expected[found])
+
+
 def test_score_equals_a_plain_evaluation():
     """Documents scored together against one at a time, word by word."""
     rng = np.random.default_rng(3)

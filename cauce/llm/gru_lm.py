@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,9 @@ LEARNING_RATE = 0.02
 # Documents scored together, and tokens in an output pass.
 BATCH_DOCUMENTS, OUTPUT_TOKENS = 1024, 8192
 END = b"\n"  # no word holds white space
+# A block's values have many megabytes. Snappy, the default, would hold whole
+# ones in buffers outside the heap and keep those; zstd compresses a stream.
+COMPRESSION = "zstd"
 
 BLOCKS = "block string, keys array<{key}>, held array<boolean>, sizes binary, tokens binary, hashes binary, pools binary, counts binary"
 UNIT_BLOCKS = ("block string, keys array<{key}>, held array<boolean>, sizes binary, units binary, known array<long>, base array<double>, "
@@ -58,6 +62,13 @@ def _one_binary(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, values.nbytes], np.int32)), pa.py_buffer(values)])
 
 
+def _words(texts: pa.Array) -> pa.Array:
+    """Each text's words with A-Z in lower case, then an empty one for its end."""
+    texts = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
+    # What follows the last space is empty, as is the only part of an empty text.
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " ")))
+
+
 def pack(rows: DataFrame, key: str) -> DataFrame:
     """Blocks of documents as positions in the block's own list of words, with
     each word's hash, pool and count in the block's training documents."""
@@ -65,22 +76,29 @@ def pack(rows: DataFrame, key: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts, held = (batch.column(i) for i in range(3))
-            place: dict[bytes, int] = {END: 0}
-            parts = []
-            for text in texts:
-                words = (text.as_py() or "").encode().lower().split()
-                words.append(END)
-                parts.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.int32, len(words)))
-            sizes = np.fromiter(map(len, parts), np.int32, len(parts))
-            counts = np.zeros(len(place), np.int32)
-            for part, out in zip(parts, held.to_pylist()):
-                if not out:
-                    np.add.at(counts, part, 1)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place))
-            pools = np.fromiter((zlib.crc32(w[-2:]) % POOLS for w in place), np.uint8, len(place))
-            del place  # a block has millions of tokens, so each copy counts
-            columns = [sizes, np.concatenate(parts), hashes, pools, counts]
-            del parts
+            # A block has millions of tokens, so each copy counts: texts and words
+            # are taken some at a time, and Arrow gives back what it freed.
+            sizes, parts = [], [pa.array([""], texts.type).dictionary_encode()]  # the end comes first
+            for i in range(0, len(texts), 500):
+                words = _words(texts[i:i + 500])
+                sizes.append(pc.list_value_length(words))
+                parts.append(words.flatten().dictionary_encode())
+            del words
+            first, *parts = pa.chunked_array(parts).unify_dictionaries().chunks
+            sizes, tokens, place = np.concatenate(sizes).astype(np.int32), np.concatenate([x.indices for x in parts]), first.dictionary
+            del first, parts
+            pa.default_memory_pool().release_unused()
+            counts, hashes, pools = (np.zeros(len(place), kind) for kind in (np.int32, np.uint64, np.uint8))
+            learned = np.repeat(~np.array(held.to_pylist(), bool), sizes)
+            for i in range(0, len(tokens), 2 ** 19):
+                some = slice(i, i + 2 ** 19)
+                counts += np.bincount(tokens[some][learned[some]], minlength=len(place)).astype(np.int32)
+            for i in range(0, len(place), 2 ** 16):
+                words = [w.encode() or END for w in place[i:i + 2 ** 16].to_pylist()]
+                hashes[i:i + len(words)] = [xxhash.xxh3_64_intdigest(w) for w in words]
+                pools[i:i + len(words)] = [zlib.crc32(w[-2:]) % POOLS for w in words]
+            del place, learned
+            columns = [sizes, tokens, hashes, pools, counts]
             name = xxhash.xxh3_128(repr(keys.to_pylist()).encode())
             for column in columns:
                 name.update(column)
@@ -480,10 +498,10 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     """
     rows = documents.select(key, "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema[key].dataType.simpleString()
-    blocks = materialize(pack(rows, key), "lm-blocks")
-    words = materialize(count_words(blocks), "lm-words")
+    blocks = materialize(pack(rows, key), "lm-blocks", compression=COMPRESSION)
+    words = materialize(count_words(blocks), "lm-words", compression=COMPRESSION)
     units = choose_units(words)
-    encoded = materialize(to_units(blocks, words, units).repartition("block"), "lm-units")
+    encoded = materialize(to_units(blocks, words, units).repartition("block"), "lm-units", compression=COMPRESSION)
     network = documents.sparkSession.sparkContext.broadcast(fit_network(encoded, Network.from_counts(units.counts)).flat)
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 

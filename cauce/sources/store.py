@@ -148,7 +148,7 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``df`` once into a fresh folder under the checkpoint folder and
     return it read back.
 
@@ -156,8 +156,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     observations, the loaded dollar history, the wallets' rates): later reads
     scan the written files instead of recomputing the plan, and the lineage is
     cut, so a lost executor re-reads files rather than recomputing upstream.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = new_run_root(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,11 +3,14 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cauce.llm.gru_lm import ROUNDS, Network, _sorted_runs, _sum_runs, choose_units, score_documents, score_units, windows
+from cauce.llm.gru_lm import ROUNDS, Network, _sorted_runs, _sum_runs, _words, choose_units, score_documents, score_units, windows
 from cauce.llm.neighbours import build_graph, build_index, nearest, search_graph, usable_vectors
 
 
@@ -125,6 +128,21 @@ def test_frequent_words_are_units_of_their_own(table):
     assert len(sums) == 64 and (sums < 1).all() and (sums > 0.6).all()  # the rest is for new words
 
 
+def test_blocks_are_written_without_whole_values_in_buffers(spark, table):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.rglob("*.parquet"))
+    score_documents(table([(1, "a b", False), (2, "b", True)], "doc_id long, text string, test boolean"), F.col("test"))
+    written = [pq.ParquetFile(p).metadata for p in set(folder.rglob("*.parquet")) - before]
+    groups = [m.row_group(i) for m in written for i in range(m.num_row_groups)]
+    assert groups and {g.column(i).compression for g in groups for i in range(g.num_columns)} == {"ZSTD"}
+
+
+def test_words_are_split_at_ascii_white_space():
+    texts = ["", None, " \n", "\tA b\x0b\x0cC ", "\u00d1 x\x1cy\x85 z\u2003", "a\x00 B", "x\r\nX"]
+    found = _words(pa.array(texts)).to_pylist()
+    assert [[w.encode() for w in x] for x in found] == [[*(t or "").encode().lower().split(), b""] for t in texts]
+
+
 def test_scores_of_documents(table):
     rng = random.Random(7)
     kinds = [[f"{a}{i}" for i in range(60)] for a in "pq"]
